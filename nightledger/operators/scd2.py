@@ -45,11 +45,12 @@ def _none(x):
     return x
 
 
-def _fold_key(rows: pd.DataFrame, columns: Sequence[str], pull_secs: Sequence[int]) -> list:
+def _fold_key(rows: list, n_values: int, pull_secs: Sequence[int]) -> list:
     """Apply one key's staged events, pull by pull, and return its version segments.
 
-    ``rows`` holds the key's delta rows (``in_delta``) and the gaps in its presence
-    (``gap_from``..``gap_to`` - 1 are pulls where the key was missing)."""
+    ``rows`` are (values..., idx, in_delta, start_s, gap_from, gap_to) tuples in pull
+    order: the key's delta rows and the gaps in its presence (pulls ``gap_from`` to
+    ``gap_to`` - 1 are those where the key was missing)."""
     versions: list = []   # [values, start, deleted_flg, inserted pull]
     alive: list = []      # indexes of versions in the current timeline
     seg: dict = {}        # version index -> [effective_to seconds or None, sys_from pull]
@@ -84,17 +85,16 @@ def _fold_key(rows: pd.DataFrame, columns: Sequence[str], pull_secs: Sequence[in
                 emit(j, old_end, sys_from, pull)
                 seg[j] = [end, pull]
 
-    for r in rows.sort_values("idx", kind="stable").itertuples(index=False):
-        d = r._asdict()
-        pull = int(d["idx"])
-        if bool(d["in_delta"]) and _none(d["start_s"]) is not None:
-            vals = tuple(_none(d[c]) for c in columns)
+    for r in rows:
+        vals = tuple(_none(v) for v in r[:n_values])
+        pull, in_delta, start, gap_from, gap_to = r[n_values:]
+        pull = int(pull)
+        if in_delta and _none(start) is not None:
             cur = open_version()
             if cur is None or cur[2] == "Y" or cur[0] != vals:
-                insert(vals, int(d["start_s"]), "N", pull)
-        gap_from = _none(d["gap_from"])
-        if gap_from is not None:
-            for g in range(int(gap_from), int(d["gap_to"])):
+                insert(vals, int(start), "N", pull)
+        if _none(gap_from) is not None:
+            for g in range(int(gap_from), int(gap_to)):
                 cur = open_version()
                 if cur is None or cur[2] == "Y":
                     break
@@ -104,6 +104,25 @@ def _fold_key(rows: pd.DataFrame, columns: Sequence[str], pull_secs: Sequence[in
     return out
 
 
+def _fold_partition(batches, n_values: int, pull_secs: Sequence[int], names: Sequence[str]):
+    """Fold every key of a partition sorted by (key, pull); a key may span Arrow batches."""
+    key_rows: list = []
+    current = object()
+    for pdf in batches:
+        out: list = []
+        cols = [pdf[c].tolist() for c in pdf.columns]
+        for r in zip(*cols):
+            if r[0] != current and key_rows:
+                out.extend(_fold_key(key_rows, n_values, pull_secs))
+                key_rows = []
+            current = r[0]
+            key_rows.append(r)
+        if out:
+            yield pd.DataFrame(out, columns=names)
+    if key_rows:
+        yield pd.DataFrame(_fold_key(key_rows, n_values, pull_secs), columns=names)
+
+
 def pull_marks(staged: DataFrame, pull_secs: Sequence[int], full_at_secs: int | None = None) -> DataFrame:
     """Per pull: its ordinal ``idx`` and the high-water mark in force before it.
 
@@ -153,7 +172,7 @@ def history_from_pulls(staged: DataFrame, key: str, columns: Sequence[str],
     rows = rows.withColumn("next_idx", nxt)
     gap = (F.col("idx") < n - 1) & (F.col("next_idx").isNull() | (F.col("next_idx") != F.col("idx") + 1))
     events = (rows.where(F.col("in_delta") | gap)
-              .select(key, *[c for c in columns if c != key], "idx", "in_delta", "start_s",
+              .select(*columns, "idx", "in_delta", "start_s",
                       F.when(gap, F.col("idx") + 1).alias("gap_from"),
                       F.coalesce("next_idx", F.lit(n)).alias("gap_to")))
 
@@ -172,10 +191,14 @@ def history_from_pulls(staged: DataFrame, key: str, columns: Sequence[str],
     secs = list(pull_secs)
     names = [f.name for f in out_schema.fields]
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(_fold_key(pdf, cols, secs), columns=names)
+    n_values = len(cols)
+
+    def fold(batches):
+        return _fold_partition(batches, n_values, secs, names)
 
-    segments = events.groupBy(key).applyInPandas(fold, out_schema)
+    # Each key's events in one partition, in pull order; keys are folded one after another.
+    ordered = events.repartition(key).sortWithinPartitions(key, "idx")
+    segments = ordered.mapInPandas(fold, out_schema)
     return segments.select(
         *cols,
         from_epoch_seconds("from_s").alias("effective_from"),

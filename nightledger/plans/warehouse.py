@@ -52,7 +52,10 @@ class Warehouse:
     # ----- files -------------------------------------------------------------------------
     @cached_property
     def manifest(self) -> DataFrame:
-        return file_manifest(self.tables.feed_files)
+        """The classified arrival-folder listing (one row per file), materialized once so
+        that joins with the feeds do not re-derive the name checks on every feed row."""
+        listing = file_manifest(self.tables.feed_files)
+        return self.spark.createDataFrame(listing.collect(), listing.schema)
 
     @cached_property
     def runs(self) -> list[dt.datetime]:
