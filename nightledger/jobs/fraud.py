@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.config import MULTI_CITY_SECONDS, PROBING_SECONDS, SUCCESS
+from nightledger.functions.frames import small_frame
 from nightledger.jobs.common import as_date, as_datetime, last_loaded_day, last_run, warehouse
 from nightledger.operators.lookback import bucket_by_day, city_counts, rule_features
 from nightledger.operators.temporal import point_in_time_join
@@ -99,7 +100,7 @@ def nightly_run(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     todays = [d for d, r in wh.loads if r == run]
     originals = rep.original_alerts(wh, replay=True, days=[d for d in wh.loaded_days if d <= max(todays)]) \
         if todays else rep.original_alerts(wh, replay=True, days=[]).limit(0)
-    snap = spark.createDataFrame([(d,) for d in todays], "report_dt date")
+    snap = small_frame(spark, [(d,) for d in todays], "report_dt date")
     return rep.cumulative_report(originals, snap)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions import ntz_lit
+from nightledger.functions.frames import small_frame
 from nightledger.jobs.common import as_date, as_datetime, last_loaded_day, last_run, warehouse
 from nightledger.operators.scd2 import final_history, inserted_versions, rebuild_timelines
 from nightledger.plans.checks import history_problems
@@ -79,7 +80,7 @@ def advance_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.lit(spec.name).alias("source"), "mark")
         out = part if out is None else out.unionByName(part)
     last = wh.loaded_days[-1] if wh.loaded_days else None
-    files = spark.createDataFrame([("files", last)], "source string, d date").select(
+    files = small_frame(spark, [("files", last)], "source string, d date").select(
         "source", F.coalesce(F.col("d").cast("timestamp_ntz"),
                              F.lit("1900-01-01 00:00:00").cast("timestamp_ntz")).alias("mark"))
     return out.unionByName(files)

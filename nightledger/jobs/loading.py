@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.config import FILE_MARK_START
+from nightledger.functions.frames import small_frame
 from nightledger.jobs.common import as_date, as_datetime, warehouse
 from nightledger.plans import facts as facts_mod
 from nightledger.plans import schedule
@@ -80,7 +81,7 @@ def terminal_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame
     terminals open (live) after the previous loaded day."""
     wh = warehouse(spark, tables_dir)
     days = wh.loaded_days
-    pairs = spark.createDataFrame(list(zip(days[1:], days[:-1])), "file_date date, prev_date date")
+    pairs = small_frame(spark, list(zip(days[1:], days[:-1])), "file_date date, prev_date date")
     snap = wh.terminal_snapshots.join(F.broadcast(pairs), "file_date").alias("s")
     hist = wh.terminal_history.where(F.col("deleted_flg") == "N").alias("h")
     prev_midnight = F.col("s.prev_date").cast("timestamp_ntz")
@@ -97,6 +98,6 @@ def pending_report_days(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     wh = warehouse(spark, tables_dir)
     run = as_datetime(as_of) if as_of is not None else wh.runs[-1]
     rows = [(d,) for d, r in wh.loads if r == run]
-    return spark.createDataFrame(rows, "load_dt date").orderBy("load_dt")
+    return small_frame(spark, rows, "load_dt date").orderBy("load_dt")
 
 

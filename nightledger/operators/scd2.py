@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from nightledger._workers import ship_by_value
 from nightledger.functions import epoch_seconds, from_epoch_seconds, minus_one_second, open_end
+from nightledger.functions.frames import small_frame
 
 ship_by_value(__name__)
 
@@ -130,7 +131,7 @@ def pull_marks(staged: DataFrame, pull_secs: Sequence[int], full_at_secs: int |
     the rows with a change time above the mark (all rows while it is NULL). One row per
     pull, so the result is as small as the number of runs."""
     spark = staged.sparkSession
-    pulls = spark.createDataFrame([(i, s) for i, s in enumerate(pull_secs)], "idx int, pull_s bigint")
+    pulls = small_frame(spark, [(i, s) for i, s in enumerate(pull_secs)], "idx int, pull_s bigint")
     per_pull = (staged.groupBy(epoch_seconds("pulled_at").alias("pull_s"))
                 .agg(F.max(epoch_seconds("change_time")).alias("max_change_s")))
     w = Window.orderBy("idx").rowsBetween(Window.unboundedPreceding, -1)
@@ -257,7 +258,7 @@ def history_from_snapshots(snapshots: DataFrame, days: Sequence, key: str,
     ordered = sorted(set(days))
     last_idx = len(ordered) - 1
     # One row per applied day: bounded by the calendar, not by the data.
-    day_idx = spark.createDataFrame([(d, i) for i, d in enumerate(ordered)], "file_date date, day_idx int")
+    day_idx = small_frame(spark, [(d, i) for i, d in enumerate(ordered)], "file_date date, day_idx int")
     values = [c for c in columns if c != key]
     # If a snapshot holds two different rows for one key, one of them is kept.
     one_row = (snapshots.where(F.col(key).isNotNull())

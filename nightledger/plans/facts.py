@@ -61,8 +61,9 @@ def classify_transaction_lines(lines: DataFrame) -> DataFrame:
     by_id = Window.partitionBy("trans_id")
     by_content = Window.partitionBy(*RAW_TXN)
     content = F.when(F.col("parse_reason").isNull(), F.struct(*[c for c in RAW_TXN if c != "trans_id"]))
-    reason = F.coalesce(F.col("parse_reason"),
-                        F.when(F.size(F.collect_set(content).over(by_id)) > 1, F.lit("conflicting_id")))
+    # Two different parseable contents exist exactly when the smallest and largest differ.
+    differing = ~F.min(content).over(by_id).eqNullSafe(F.max(content).over(by_id))
+    reason = F.coalesce(F.col("parse_reason"), F.when(differing, F.lit("conflicting_id")))
     return (distinct_lines.withColumn("reason", reason)
             .withColumn("kept", F.col("reason").isNull()
                         & (F.col("file_date") == F.min("file_date").over(by_content))))

@@ -28,6 +28,7 @@ from nightledger.config import (
     SUCCESS,
 )
 from nightledger.functions import full_name
+from nightledger.functions.frames import small_frame
 from nightledger.operators.lookback import bucket_by_day, multi_city_flag, probing_flag, rule_features
 from nightledger.operators.temporal import point_in_time_join
 from nightledger.plans.warehouse import Warehouse
@@ -43,7 +44,7 @@ def report_days(wh: Warehouse, replay: bool, days=None) -> DataFrame:
 
     In replay a day is read as of the run that loaded it; otherwise as of the end of time."""
     rows = [(d, r) for d, r in wh.loads if days is None or d in days]
-    df = wh.spark.createDataFrame(rows, "report_dt date, load_run timestamp_ntz")
+    df = small_frame(wh.spark, rows, "report_dt date, load_run timestamp_ntz")
     run = F.col("load_run") if replay else F.expr(OPEN_SQL)
     return df.select("report_dt", run.alias("report_run"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from nightledger.config import FEED_NAMES, FILE_MARK_START
 from nightledger.functions import ntz_lit
+from nightledger.functions.frames import small_frame
 
 
 def day_completeness(manifest: DataFrame, as_of=None) -> DataFrame:
@@ -39,17 +40,16 @@ def loadable_days(manifest: DataFrame, as_of=None, mark: dt.date = FILE_MARK_STA
             .where(F.col("_prefix_ok") == 1).select("file_date"))
 
 
-def feed_arrivals(manifest: DataFrame) -> list:
-    """Per business date, the earliest arrival of a valid file of each feed.
-
-    One small row per date (the arrival-folder listing summarised), returned to the
-    driver to plan the loads; no feed content is read here."""
-    rows = (manifest.where(F.col("valid"))
-            .groupBy("file_date", "feed").agg(F.min("arrived_at").alias("first_arrival"))
-            .collect())
+def feed_arrivals(listing: list) -> list:
+    """Per business date, the earliest arrival of a valid file of each feed, from the
+    classified file listing (rows with ``valid``, ``file_date``, ``feed``, ``arrived_at``)."""
     arrivals: dict = {}
-    for r in rows:
-        arrivals.setdefault(r["file_date"], {})[r["feed"]] = r["first_arrival"]
+    for r in listing:
+        if not r["valid"]:
+            continue
+        feeds = arrivals.setdefault(r["file_date"], {})
+        if r["feed"] not in feeds or r["arrived_at"] < feeds[r["feed"]]:
+            feeds[r["feed"]] = r["arrived_at"]
     return sorted(arrivals.items())
 
 
@@ -69,16 +69,6 @@ def plan_loads(arrivals: list, runs: Sequence[dt.datetime],
     return loads
 
 
-def run_times(tables) -> list[dt.datetime]:
-    """Distinct run times: every ``pulled_at`` of the three pull tables, ascending.
-    One value per nightly run."""
-    union = (tables.holder_pulls.select("pulled_at")
-             .union(tables.account_pulls.select("pulled_at"))
-             .union(tables.card_pulls.select("pulled_at"))
-             .distinct())
-    return sorted(r["pulled_at"] for r in union.collect())
-
-
 def schedule_frame(spark: SparkSession, loads: list) -> DataFrame:
     """(file_date, load_run) rows of a load plan; one row per loaded day."""
-    return spark.createDataFrame(loads, "file_date date, load_run timestamp_ntz")
+    return small_frame(spark, loads, "file_date date, load_run timestamp_ntz")

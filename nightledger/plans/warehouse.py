@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.config import FILE_MARK_START
+from nightledger.functions.frames import small_frame
 from nightledger.operators.scd2 import (
     final_history,
     history_from_pulls,
@@ -23,7 +24,7 @@ from nightledger.operators.scd2 import (
     staged_rows,
 )
 from nightledger.plans import facts as facts_mod
-from nightledger.plans.schedule import feed_arrivals, plan_loads, run_times, schedule_frame
+from nightledger.plans.schedule import feed_arrivals, plan_loads, schedule_frame
 from nightledger.sources.manifest import file_manifest
 from nightledger.sources.pulls import CARDS, HOLDERS, ACCOUNTS, SourceSpec, conform_pull_rows, key_problems
 from nightledger.tables import Tables
@@ -47,25 +48,47 @@ class Warehouse:
         self.spark = tables.spark
         self.until = until
         self._histories: dict = {}
-        self._pulls: dict = {}
 
     # ----- files -------------------------------------------------------------------------
+    @cached_property
+    def listing(self) -> list:
+        """The classified arrival-folder listing: one small row per file."""
+        return file_manifest(self.tables.feed_files).collect()
+
     @cached_property
     def manifest(self) -> DataFrame:
-        """The classified arrival-folder listing (one row per file), materialized once so
-        that joins with the feeds do not re-derive the name checks on every feed row."""
-        listing = file_manifest(self.tables.feed_files)
-        return self.spark.createDataFrame(listing.collect(), listing.schema)
+        """The listing as a DataFrame, materialized so that joins with the feeds do not
+        re-derive the name checks on every feed row."""
+        schema = file_manifest(self.tables.feed_files).schema
+        return small_frame(self.spark, [tuple(r) for r in self.listing], schema)
+
+    @cached_property
+    def _pull_listing(self) -> dict:
+        """Per source, its pull times and whether each may be synced (no repeated key).
+        One row per pull of each source, read in one job."""
+        parts = None
+        for spec in (HOLDERS, ACCOUNTS, CARDS):
+            pulls = self.pulls(spec)
+            bad = key_problems(pulls, spec).where(F.col("key").isNotNull()).select("pulled_at").distinct()
+            part = (pulls.select("pulled_at").distinct()
+                    .join(bad.withColumn("rejected", F.lit(True)), "pulled_at", "left")
+                    .select(F.lit(spec.name).alias("source"), "pulled_at",
+                            F.coalesce("rejected", F.lit(False)).alias("rejected")))
+            parts = part if parts is None else parts.unionByName(part)
+        out: dict = {spec.name: ([], []) for spec in (HOLDERS, ACCOUNTS, CARDS)}
+        for r in parts.collect():
+            out[r["source"]][1 if r["rejected"] else 0].append(r["pulled_at"])
+        return {k: (sorted(a), sorted(b)) for k, (a, b) in out.items()}
 
     @cached_property
     def runs(self) -> list[dt.datetime]:
-        runs = run_times(self.tables)
-        return [r for r in runs if self.until is None or r <= self.until]
+        """Nightly run times: every pulled_at of the three sources, ascending."""
+        return sorted({t for acc, rej in self._pull_listing.values() for t in acc + rej})
 
     @cached_property
     def loads(self) -> list[tuple[dt.date, dt.datetime]]:
         """(file_date, run that loaded it), in load order."""
-        return plan_loads(feed_arrivals(self.manifest), self.runs, FILE_MARK_START)
+        return plan_loads(feed_arrivals(self.listing), self.runs, FILE_MARK_START)
 
     @cached_property
     def loaded_days(self) -> list[dt.date]:
@@ -118,24 +141,15 @@ class Warehouse:
 
     def pull_plan(self, spec: SourceSpec) -> tuple[list[dt.datetime], list[dt.datetime]]:
         """(accepted pull times, rejected pull times) of one source, ascending.
-        A pull is rejected when a trimmed key occurs twice in it. One row per pull."""
-        if spec.name not in self._pulls:
-            pulls = self.pulls(spec)
-            bad = key_problems(pulls, spec).where(F.col("key").isNotNull()).select("pulled_at").distinct()
-            rows = (pulls.select("pulled_at").distinct()
-                    .join(bad.withColumn("rejected", F.lit(True)), "pulled_at", "left")
-                    .collect())
-            accepted = sorted(r["pulled_at"] for r in rows if not r["rejected"])
-            rejected = sorted(r["pulled_at"] for r in rows if r["rejected"])
-            self._pulls[spec.name] = (accepted, rejected)
-        return self._pulls[spec.name]
+        A pull is rejected when a trimmed key occurs twice in it."""
+        return self._pull_listing[spec.name]
 
     def staged(self, spec: SourceSpec) -> DataFrame:
         """Conformed rows of the accepted pulls, NULL keys removed."""
         accepted, rejected = self.pull_plan(spec)
         rows = conform_pull_rows(self.pulls(spec), spec).where(F.col(spec.key).isNotNull())
         if rejected:
-            bad = self.spark.createDataFrame([(t,) for t in rejected], "pulled_at timestamp_ntz")
+            bad = small_frame(self.spark, [(t,) for t in rejected], "pulled_at timestamp_ntz")
             rows = rows.join(F.broadcast(bad), "pulled_at", "left_anti")
         return rows
 

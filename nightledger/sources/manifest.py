@@ -2,38 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.config import FEEDS
 from nightledger.functions import parse_file_date
 
 
-def _feed_date(name: Column, prefix: str, ext: str) -> Column:
-    """The business date of a name ``<prefix>?DDMMYYYY<ext>`` (any one separator
-    character), or NULL when the name does not follow that pattern exactly."""
-    n = len(prefix)
-    shaped = name.startswith(prefix) & name.endswith(ext) & (F.length(name) == n + 1 + 8 + len(ext))
-    return F.when(shaped, parse_file_date(F.substring(name, n + 2, 8)))
+def _pattern() -> str:
+    """One alternative per feed: ``<feed>`` + any one character + 8 digits + extension.
+    The feeds' names are not prefixes of one another, so at most one alternative matches."""
+    alts = [f"({prefix})(?s:.)([0-9]{{8}}){ext.replace('.', chr(92) + '.')}" for prefix, ext in FEEDS]
+    return "^(?:" + "|".join(alts) + ")$"
 
 
 def file_manifest(feed_files: DataFrame) -> DataFrame:
     """One row per listed file: its feed and business date, or ``valid = false``.
 
-    Prefixes are tried in order and the first one that validates wins; case matters.
-    """
+    A name is valid for a feed when it is the feed's prefix, one separator character of
+    any kind, eight digits forming a real ``DDMMYYYY`` date and the feed's extension;
+    case matters."""
     name = F.col("file_name")
-    feed = None
-    file_date = None
-    for prefix, ext in FEEDS:
-        d = _feed_date(name, prefix, ext)
-        feed = F.when(d.isNotNull(), F.lit(prefix)) if feed is None else feed.when(d.isNotNull(), F.lit(prefix))
-        file_date = F.when(d.isNotNull(), d) if file_date is None else file_date.when(d.isNotNull(), d)
+    pat = _pattern()
+    feed = F.coalesce(*[F.nullif(F.regexp_extract(name, pat, 2 * i + 1), F.lit("")) for i in range(len(FEEDS))])
+    digits = F.coalesce(*[F.nullif(F.regexp_extract(name, pat, 2 * i + 2), F.lit("")) for i in range(len(FEEDS))])
+    day = parse_file_date(digits)
     return feed_files.select(
         "file_name",
-        feed.alias("feed"),
-        file_date.alias("file_date"),
-        feed.isNotNull().alias("valid"),
+        F.when(day.isNotNull(), feed).alias("feed"),
+        day.alias("file_date"),
+        day.isNotNull().alias("valid"),
         "arrived_at",
     )
 
