@@ -91,17 +91,49 @@ def replay_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.cumulative_report(originals, rep.report_days(wh, replay=True))
 
 
-def nightly_run(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Report rows written by the run at ``as_of`` (default: the last run), on the state
-    left by the earlier runs."""
-    wh0 = warehouse(spark, tables_dir)
-    run = as_datetime(as_of) if as_of is not None else last_run(wh0)
+def _run_with_loads(wh, as_of):
+    if as_of is not None:
+        return as_datetime(as_of)
+    runs = [r for _, r in wh.loads]
+    return runs[-1] if runs else last_run(wh)
+
+
+def _stored_night(spark, tables_dir, as_of, stop_after=None):
+    """Bootstrap a store with the state before ``as_of``, then run the night at ``as_of``
+    (stopping it once at ``stop_after`` and restarting it when given)."""
+    from nightledger.plans.runner import NightlyStore, StoppedRun, bootstrap_store, run_night
+    from nightledger.storage import new_work_dir
+
+    run = _run_with_loads(warehouse(spark, tables_dir), as_of)
+    store = NightlyStore(spark, new_work_dir(spark, "nightly-store"))
+    before = [r for r in warehouse(spark, tables_dir).runs if r < run]
+    if before:
+        bootstrap_store(warehouse(spark, tables_dir, until=before[-1]), store)
     wh = warehouse(spark, tables_dir, until=run)
-    todays = [d for d, r in wh.loads if r == run]
-    originals = rep.original_alerts(wh, replay=True, days=[d for d in wh.loaded_days if d <= max(todays)]) \
-        if todays else rep.original_alerts(wh, replay=True, days=[]).limit(0)
-    snap = small_frame(spark, [(d,) for d in todays], "report_dt date")
-    return rep.cumulative_report(originals, snap)
+    if stop_after is not None:
+        try:
+            run_night(wh, store, run, stop_after=stop_after)
+        except StoppedRun:
+            pass
+    days = run_night(wh, store, run)
+    if not days:
+        return store.spark.range(0).select(*[F.lit(None).cast(t).alias(c) for c, t in (
+            ("event_dt", "timestamp_ntz"), ("passport", "string"), ("fio", "string"), ("phone", "string"),
+            ("event_type", "smallint"), ("report_dt", "date"))])
+    return (store.read("report").where(F.col("report_dt").isin(*[F.lit(d) for d in days]))
+            .select(*rep.REPORT_COLUMNS))
+
+
+def nightly_run(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Report rows written by the nightly run at ``as_of`` (default: the last run that
+    loaded a day), executed on the stored state the earlier runs left."""
+    return _stored_night(spark, tables_dir, as_of)
+
+
+def resume_after_stop(spark: SparkSession, tables_dir: str, as_of=None, stop_after: str = "loads") -> DataFrame:
+    """The run at ``as_of`` stopped after ``stop_after`` and started again: the report rows
+    it writes, which equal those of an uninterrupted run."""
+    return _stored_night(spark, tables_dir, as_of, stop_after=stop_after)
 
 
 def point_in_time_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -96,7 +96,8 @@ def pending_report_days(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     """Days loaded but not yet reported when the run at ``as_of`` stops before reporting:
     the days that run loads, oldest first."""
     wh = warehouse(spark, tables_dir)
-    run = as_datetime(as_of) if as_of is not None else wh.runs[-1]
+    runs = [r for _, r in wh.loads]
+    run = as_datetime(as_of) if as_of is not None else (runs[-1] if runs else wh.runs[-1])
     rows = [(d,) for d, r in wh.loads if r == run]
     return small_frame(spark, rows, "load_dt date").orderBy("load_dt")
 

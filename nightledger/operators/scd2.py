@@ -291,3 +291,35 @@ def history_from_snapshots(snapshots: DataFrame, days: Sequence, key: str,
 def current_versions(history: DataFrame) -> DataFrame:
     """Open, non-deleted versions."""
     return history.where((F.col("effective_to") == open_end()) & (F.col("deleted_flg") == "N"))
+
+
+def apply_pull(history: DataFrame, pull_rows: DataFrame, key: str, columns: Sequence[str], mark, pulled_at):
+    """Apply one pull to a stored history (with ``inserted_at``); the nightly step.
+
+    ``pull_rows`` are the pull's conformed rows (``change_time`` and ``columns``, NULL keys
+    removed); ``mark`` the source's mark before the pull (a Column, NULL when nothing was
+    staged yet) and ``pulled_at`` the run time (a Column). Returns (history, delta): the
+    new history with every key's interval ends rebuilt, and the staged delta rows.
+    """
+    delta = pull_rows.where(mark.isNull() | (F.col("change_time") > mark))
+    current = current_versions(history).alias("c")
+    d = delta.alias("d")
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.col(f"d.{c}").eqNullSafe(F.col(f"c.{c}"))
+    new_versions = (d.join(current, same, "left_anti")
+                    .select(*columns, F.col("change_time").alias("effective_from"),
+                            F.lit("N").alias("deleted_flg"), pulled_at.alias("inserted_at")))
+    keys = pull_rows.select(key).distinct()
+    tombstones = (current_versions(history).join(keys, key, "left_anti")
+                  .select(*columns, pulled_at.alias("effective_from"), F.lit("Y").alias("deleted_flg"),
+                          pulled_at.alias("inserted_at")))
+    versions = (history.select(*columns, "effective_from", "deleted_flg", "inserted_at")
+                .unionByName(new_versions).unionByName(tombstones))
+    latest = Window.partitionBy(key, "effective_from").orderBy(F.col("inserted_at").desc())
+    timeline = Window.partitionBy(key).orderBy("effective_from")
+    rebuilt = (versions.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1)
+               .withColumn("effective_to",
+                           F.coalesce(minus_one_second(F.lead("effective_from").over(timeline)), open_end()))
+               .select(*columns, *HISTORY_META, "inserted_at"))
+    return rebuilt, delta

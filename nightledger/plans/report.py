@@ -50,7 +50,8 @@ def report_days(wh: Warehouse, replay: bool, days=None) -> DataFrame:
 
 
 def _visible(col_run: str = "report_run") -> F.Column:
-    return F.col("load_run") <= F.col(col_run)
+    """The fact was stored by the report's run (facts without a run are always visible)."""
+    return F.coalesce(F.col("load_run") <= F.col(col_run), F.lit(True))
 
 
 def _history(wh: Warehouse, spec, replay: bool) -> DataFrame:
