@@ -59,6 +59,42 @@ def _history(wh: Warehouse, spec, replay: bool) -> DataFrame:
     return bt if replay else bt.where(F.col("sys_to").isNull())
 
 
+def _overlap(left: str, right: str) -> F.Column:
+    """Valid-time and stored-time intervals of two version rows overlap."""
+    return ((F.col(f"{left}.effective_from") <= F.col(f"{right}.effective_to"))
+            & (F.col(f"{right}.effective_from") <= F.col(f"{left}.effective_to"))
+            & (F.col(f"{left}.sys_from") < F.coalesce(F.col(f"{right}.sys_to"), F.expr(OPEN_SQL)))
+            & (F.col(f"{right}.sys_from") < F.coalesce(F.col(f"{left}.sys_to"), F.expr(OPEN_SQL))))
+
+
+def card_chain(wh: Warehouse, replay: bool) -> DataFrame:
+    """Per live card version, the account version and live holder version in force with
+    it: one row per combination whose intervals overlap, carrying the intersected valid
+    time and stored time. Built on dimension-sized tables (versions per key are few), so
+    transactions then need a single join, on the card number."""
+    c = _history(wh, CARDS, replay).where(F.col("deleted_flg") == "N").alias("c")
+    a = _history(wh, ACCOUNTS, replay).alias("a")
+    h = _history(wh, HOLDERS, replay).where(F.col("deleted_flg") == "N").alias("h")
+    ca = c.join(a, (F.col("c.account_num") == F.col("a.account_num")) & _overlap("c", "a")).select(
+        F.col("c.card_num").alias("card_num"), F.col("a.client").alias("client"),
+        F.col("a.valid_to").alias("acc_valid_to"), F.col("a.deleted_flg").alias("acc_deleted_flg"),
+        F.greatest("c.effective_from", "a.effective_from").alias("effective_from"),
+        F.least("c.effective_to", "a.effective_to").alias("effective_to"),
+        F.greatest("c.sys_from", "a.sys_from").alias("sys_from"),
+        F.least(F.coalesce("c.sys_to", F.expr(OPEN_SQL)), F.coalesce("a.sys_to", F.expr(OPEN_SQL))).alias("sys_to"))
+    ca = ca.alias("ca")
+    chain = ca.join(h, (F.col("ca.client") == F.col("h.client_id")) & _overlap("ca", "h")).select(
+        "ca.card_num", "ca.acc_valid_to", "ca.acc_deleted_flg",
+        F.col("h.passport_num").alias("passport"),
+        full_name("h.last_name", "h.first_name", "h.patronymic").alias("fio"),
+        F.col("h.phone").alias("phone"), F.col("h.passport_valid_to").alias("passport_valid_to"),
+        F.greatest("ca.effective_from", "h.effective_from").alias("effective_from"),
+        F.least("ca.effective_to", "h.effective_to").alias("effective_to"),
+        F.greatest("ca.sys_from", "h.sys_from").alias("sys_from"),
+        F.least("ca.sys_to", F.coalesce("h.sys_to", F.expr(OPEN_SQL))).alias("sys_to"))
+    return chain
+
+
 def enrich(wh: Warehouse, days: DataFrame, replay: bool) -> DataFrame:
     """Each successful transaction of a report day joined to the card, account and holder
     versions in force at its time (card and holder live, the account live or deleted)."""
@@ -66,21 +102,15 @@ def enrich(wh: Warehouse, days: DataFrame, replay: bool) -> DataFrame:
                .withColumn("report_dt", F.col("trans_date").cast("date"))
                # one row per report day
                .join(F.broadcast(days), "report_dt")
-               .where(_visible()))
-    run = "report_run" if replay else None
-    cards = point_in_time_join(targets, _history(wh, CARDS, replay), "card_num", "card_num", "trans_date",
-                               ["account_num"], live_only=True, run=run)
-    accts = point_in_time_join(cards, _history(wh, ACCOUNTS, replay), "account_num", "account_num",
-                               "trans_date", ["valid_to", "client", "deleted_flg"], live_only=False, run=run,
-                               prefix="acc_")
-    holders = point_in_time_join(accts, _history(wh, HOLDERS, replay), "acc_client", "client_id", "trans_date",
-                                 ["last_name", "first_name", "patronymic", "passport_num", "passport_valid_to",
-                                  "phone"], live_only=True, run=run, prefix="h_")
-    return holders.select(
-        "trans_id", F.col("trans_date").alias("event_dt"), F.col("h_passport_num").alias("passport"),
-        full_name("h_last_name", "h_first_name", "h_patronymic").alias("fio"), F.col("h_phone").alias("phone"),
-        F.col("h_passport_valid_to").alias("passport_valid_to"), F.col("acc_valid_to").alias("acc_valid_to"),
-        F.col("acc_deleted_flg").alias("acc_deleted_flg"), "report_dt", "card_num")
+               .where(_visible())).alias("t")
+    chain = card_chain(wh, replay).alias("k")
+    cond = ((F.col("t.card_num") == F.col("k.card_num"))
+            & F.col("t.trans_date").between(F.col("k.effective_from"), F.col("k.effective_to")))
+    if replay:
+        cond = cond & (F.col("k.sys_from") <= F.col("t.report_run")) & (F.col("k.sys_to") > F.col("t.report_run"))
+    return targets.join(chain, cond).select(
+        "t.trans_id", F.col("t.trans_date").alias("event_dt"), "k.passport", "k.fio", "k.phone",
+        "k.passport_valid_to", "k.acc_valid_to", "k.acc_deleted_flg", "t.report_dt", "t.card_num")
 
 
 def city_resolved_facts(wh: Warehouse) -> DataFrame:
