@@ -225,7 +225,8 @@ def orphan_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_containment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checks on the stored report: each snapshot holds the previous one and no future rows."""
-    return report_containment(replay_all_runs(spark, tables_dir))
+    # The report feeds three branches of the check; store it once in the checkpoint folder.
+    return report_containment(replay_all_runs(spark, tables_dir).checkpoint())
 
 
 def report_snapshot_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:

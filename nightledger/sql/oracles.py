@@ -109,6 +109,31 @@ probing AS (
      AND min(aamt) > any_value(samt)
 )"""
 
+# Facts of every validly named transaction file, with no load gating (the stream's view).
+STREAM_FACTS = MANIFEST + """,
+lines AS (
+  SELECT t.*, m.file_date FROM card_txns t JOIN mfd m ON m.file_name = t.file_name AND m.feed = 'transactions'
+),
+parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(trans_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(trans_date, '%Y-%m-%d %H:%M:%S') END AS ts,
+    (amt IS NULL OR trim(amt) = '') AS blank,
+    CASE WHEN regexp_full_match(amt, '[0-9]+(,[0-9]{1,2})?')
+         THEN TRY_CAST(replace(amt, ',', '.') AS DECIMAL(18,2)) END AS amount
+  FROM lines
+),
+ok AS (SELECT * FROM parsed WHERE ts IS NOT NULL AND (blank OR amount IS NOT NULL)),
+dedup AS (
+  SELECT trans_id, trans_date, amt, card_num, oper_type, oper_result, terminal,
+         min(file_date) AS file_date, any_value(ts) AS ts, any_value(amount) AS amount
+  FROM ok GROUP BY trans_id, trans_date, amt, card_num, oper_type, oper_result, terminal
+),
+facts AS (
+  SELECT trans_id, ts AS trans_date, card_num, oper_type, amount AS amt, oper_result, terminal, file_date
+  FROM dedup WHERE trans_id IN (SELECT trans_id FROM dedup GROUP BY trans_id HAVING count(*) = 1)
+)"""
+
 ORACLES: dict[str, str] = {
     "file_manifest": "WITH " + MANIFEST + """
 SELECT file_name, feed, file_date, feed IS NOT NULL AS valid, arrived_at FROM mfd""",
@@ -148,6 +173,46 @@ FROM facts GROUP BY ALL""",
     "last_three_attempts": "WITH " + ATTEMPTS + """
 SELECT sid AS trans_id, CAST(rk AS INTEGER) AS attempt_rank, aid AS attempt_trans_id, aamt AS attempt_amt,
        prev_amt, ares AS attempt_result, cnt AS attempt_count FROM last3""",
+    "transaction_quarantine": "WITH " + FACTS + """,
+raw AS (SELECT DISTINCT * FROM parsed),
+conflicts AS (SELECT trans_id FROM dedup GROUP BY trans_id HAVING count(*) > 1)
+SELECT file_name, trans_id, trans_date, amt, CASE WHEN ts IS NULL THEN 'bad_date' ELSE 'bad_amount' END AS reason
+FROM raw WHERE ts IS NULL OR (NOT blank AND amount IS NULL)
+UNION ALL
+SELECT r.file_name, r.trans_id, r.trans_date, r.amt, 'conflicting_id' FROM raw r
+JOIN conflicts c ON r.trans_id IS NOT DISTINCT FROM c.trans_id
+WHERE r.ts IS NOT NULL AND (r.blank OR r.amount IS NOT NULL)""",
+    "blacklist_daily_delta": "WITH " + MANIFEST + """
+SELECT m.file_date, b.passport_num, b.entry_dt FROM blacklist_rows b
+JOIN mfd m ON m.file_name = b.file_name AND m.feed = 'passport_blacklist' WHERE b.entry_dt = m.file_date""",
+    "load_blacklist_facts": "WITH " + LOADED + """
+SELECT b.passport_num, b.entry_dt FROM blacklist_rows b
+JOIN mfd m ON m.file_name = b.file_name AND m.feed = 'passport_blacklist'
+JOIN loaded l ON l.file_date = m.file_date WHERE b.entry_dt = m.file_date""",
+    "read_terminal_feed": "WITH " + MANIFEST + """
+SELECT DISTINCT s.terminal_id, s.terminal_type, s.terminal_city, s.terminal_address, m.file_date
+FROM terminal_snapshots s JOIN mfd m ON m.file_name = s.file_name AND m.feed = 'terminals'""",
+    "stream_amount_probing_alerts": "WITH " + STREAM_FACTS + """,
+att AS (
+  SELECT s.trans_id AS sid, s.card_num, s.trans_date AS sts, s.amt AS samt,
+         a.trans_id AS aid, a.amt AS aamt, a.oper_result AS ares,
+         row_number() OVER (PARTITION BY s.trans_id ORDER BY a.trans_date DESC, a.trans_id DESC) AS rk,
+         count(*) OVER (PARTITION BY s.trans_id) AS cnt,
+         lag(a.amt) OVER (PARTITION BY s.trans_id ORDER BY a.trans_date, a.trans_id) AS prev_raw,
+         lag(a.trans_id) OVER (PARTITION BY s.trans_id ORDER BY a.trans_date, a.trans_id) AS prev_id
+  FROM facts s JOIN facts a ON a.card_num = s.card_num
+   AND a.trans_date BETWEEN s.trans_date - INTERVAL 1200 SECOND AND s.trans_date - INTERVAL 1 SECOND
+  WHERE s.oper_result = 'SUCCESS'
+),
+last3 AS (
+  SELECT *, CASE WHEN prev_id IS NOT NULL AND prev_raw IS NOT NULL THEN prev_raw ELSE aamt + 1 END AS prev_amt
+  FROM att WHERE cnt >= 3 AND rk <= 3
+)
+SELECT sid AS trans_id, any_value(card_num) AS card_num, any_value(sts) AS event_dt
+FROM last3 GROUP BY sid
+HAVING sum(CASE WHEN ares = 'SUCCESS' THEN 1 ELSE 0 END) = 0
+   AND sum(CASE WHEN aamt >= prev_amt THEN 1 ELSE 0 END) = 0
+   AND min(aamt) > any_value(samt)""",
     "duplicate_transaction_lines": """
 SELECT file_name, trans_id, count(*) AS copies FROM card_txns
 GROUP BY trans_id, trans_date, amt, card_num, oper_type, oper_result, terminal, file_name HAVING count(*) > 1""",

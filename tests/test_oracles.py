@@ -8,9 +8,20 @@ from collections import Counter
 import duckdb
 import pytest
 
-from nightledger.jobs import history, loading, monitoring, fraud
+from nightledger.jobs import fraud, history, loading, monitoring
+from nightledger.plans import facts as facts_mod
+from nightledger.sources.manifest import file_manifest
 from nightledger.sql.oracles import ORACLES
-from nightledger.tables import INPUT_TABLES
+from nightledger.streaming import alerts
+from nightledger.tables import INPUT_TABLES, load_tables
+
+
+def _probing_over_all_files(spark, folder):
+    t = load_tables(spark, folder)
+    lines = facts_mod.feed_rows(t.card_txns, file_manifest(t.feed_files), "transactions")
+    facts = facts_mod.transaction_facts(facts_mod.classify_transaction_lines(lines))
+    return alerts.amount_probing_alerts(facts)
+
 
 JOBS = {
     "file_manifest": loading.file_manifest,
@@ -24,6 +35,11 @@ JOBS = {
     "duplicate_transaction_lines": monitoring.duplicate_transaction_lines,
     "key_uniqueness_check": history.key_uniqueness_check,
     "extract_keys": history.extract_keys_job,
+    "transaction_quarantine": loading.transaction_quarantine,
+    "blacklist_daily_delta": loading.blacklist_daily_delta,
+    "load_blacklist_facts": loading.load_blacklist_facts,
+    "read_terminal_feed": loading.read_terminal_feed,
+    "stream_amount_probing_alerts": _probing_over_all_files,
 }
 
 
@@ -39,7 +55,7 @@ def _norm(v):
     return v
 
 
-@pytest.fixture(scope="module", params=["sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_dir):
     return os.path.join(data_dir, request.param)
 
@@ -52,4 +68,4 @@ def test_job_matches_sql(spark, folder, name):
     want = Counter(tuple(_norm(x) for x in r) for r in con.execute(ORACLES[name]).fetchall())
     got = Counter(tuple(_norm(x) for x in r) for r in JOBS[name](spark, folder).collect())
     assert got == want
-    assert sum(want.values()) > 0 or name == "key_uniqueness_check"
+    assert sum(want.values()) > 0 or (name == "key_uniqueness_check" and folder.endswith("sf0.01"))
