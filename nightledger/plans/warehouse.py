@@ -37,11 +37,22 @@ def to_epoch(t: dt.datetime) -> int:
     return int((t - _EPOCH).total_seconds())
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Store a table that several parts of a plan read, once, in the shared checkpoint
+    folder (``spark.checkpoint.dir``), cutting its lineage. Without a checkpoint folder
+    the table stays lazy."""
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    return df.checkpoint(eager=True)
+
+
 class Warehouse:
-    """Lazy warehouse tables over one set of input tables.
+    """Warehouse tables over one set of input tables.
 
-    ``until`` limits the replay to runs at or before that time (the state a nightly run
-    at that time leaves behind)."""
+    The stored tables (classified feed lines, facts, histories, terminal history) are
+    materialized once when first used, since the report, the checks and the rules all read
+    them. ``until`` limits the replay to runs at or before that time (the state a nightly
+    run at that time leaves behind)."""
 
     def __init__(self, tables: Tables, until: dt.datetime | None = None):
         self.tables = tables
@@ -105,14 +116,14 @@ class Warehouse:
 
     @cached_property
     def classified_lines(self) -> DataFrame:
-        return facts_mod.classify_transaction_lines(self.transaction_lines)
+        return materialize(facts_mod.classify_transaction_lines(self.transaction_lines))
 
     @cached_property
     def facts(self) -> DataFrame:
         """Transaction facts of every loaded day, with ``load_run``, the run that stored them."""
-        return (facts_mod.transaction_facts(self.classified_lines)
-                .join(F.broadcast(self.schedule), "file_date")
-                .select(*facts_mod.FACT_COLUMNS, "load_run"))
+        return materialize(facts_mod.transaction_facts(self.classified_lines)
+                           .join(F.broadcast(self.schedule), "file_date")
+                           .select(*facts_mod.FACT_COLUMNS, "load_run"))
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -129,8 +140,8 @@ class Warehouse:
 
     @cached_property
     def terminal_history(self) -> DataFrame:
-        return history_from_snapshots(self.terminal_snapshots, self.loaded_days, TERMINAL_KEY,
-                                      facts_mod.TERMINAL_COLUMNS)
+        return materialize(history_from_snapshots(self.terminal_snapshots, self.loaded_days, TERMINAL_KEY,
+                                                  facts_mod.TERMINAL_COLUMNS))
 
     # ----- source tables ----------------------------------------------------------------
     def pulls(self, spec: SourceSpec) -> DataFrame:
@@ -157,9 +168,9 @@ class Warehouse:
         key = (spec.name, full_at)
         if key not in self._histories:
             accepted, _ = self.pull_plan(spec)
-            self._histories[key] = history_from_pulls(
+            self._histories[key] = materialize(history_from_pulls(
                 self.staged(spec), spec.key, spec.columns, [to_epoch(t) for t in accepted],
-                None if full_at is None else to_epoch(full_at))
+                None if full_at is None else to_epoch(full_at)))
         return self._histories[key]
 
     def delta(self, spec: SourceSpec) -> DataFrame:
