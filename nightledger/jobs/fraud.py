@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.config import MULTI_CITY_SECONDS, PROBING_SECONDS, SUCCESS
-from nightledger.functions.frames import small_frame
 from nightledger.jobs.common import as_date, as_datetime, last_loaded_day, last_run, warehouse
 from nightledger.operators.lookback import bucket_by_day, city_counts, rule_features
 from nightledger.operators.temporal import point_in_time_join

@@ -10,7 +10,7 @@ from nightledger.functions.frames import small_frame
 from nightledger.jobs.common import as_date, as_datetime, last_loaded_day, last_run, warehouse
 from nightledger.operators.scd2 import final_history, inserted_versions, rebuild_timelines
 from nightledger.plans.checks import history_problems
-from nightledger.sources.pulls import ACCOUNTS, CARDS, HOLDERS, SOURCES, conform_pull_rows, extract_keys, key_problems
+from nightledger.sources.pulls import ACCOUNTS, CARDS, SOURCES, conform_pull_rows, extract_keys, key_problems
 from nightledger.tables import load_tables
 
 

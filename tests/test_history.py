@@ -12,7 +12,6 @@ from nightledger.operators.scd2 import (
     history_from_pulls,
     history_from_snapshots,
     inserted_versions,
-    rebuild_timelines,
 )
 from nightledger.plans.warehouse import to_epoch
 from nightledger.sources.pulls import ACCOUNTS, conform_pull_rows
