@@ -106,6 +106,8 @@ def full_resync_history(spark: SparkSession, tables_dir: str, pull=None) -> Data
     skipped. Defaults to the middle accepted pull."""
     wh = warehouse(spark, tables_dir)
     accepted, _ = wh.pull_plan(ACCOUNTS)
+    if pull is None and not accepted:
+        return wh.accounts
     at = as_datetime(pull) if pull is not None else accepted[len(accepted) // 2]
     return final_history(wh.bitemporal(ACCOUNTS, full_at=at), ACCOUNTS.columns)
 

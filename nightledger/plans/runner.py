@@ -36,6 +36,18 @@ from nightledger.sources.pulls import SOURCES, conform_pull_rows
 
 TS = "%Y-%m-%d %H:%M:%S"
 
+# Schemas of the stored tables (partition columns last), so empty tables read back too.
+STORED_SCHEMAS = {
+    "report": "event_dt timestamp_ntz, passport string, fio string, phone string, event_type smallint, "
+              "report_dt date",
+    "facts": "trans_id string, trans_date timestamp_ntz, card_num string, oper_type string, amt decimal(18,2), "
+             "oper_result string, terminal string, file_date date",
+    "blacklist": "passport_num string, entry_dt date, file_date date",
+    "terminal_snapshots": "terminal_id string, terminal_type string, terminal_city string, "
+                          "terminal_address string, day date",
+    "quarantine": "file_name string, trans_id string, trans_date string, amt string, reason string, file_date date",
+}
+
 
 class StoppedRun(RuntimeError):
     """Raised when a run is stopped on purpose after a given step."""
@@ -69,7 +81,9 @@ class NightlyStore:
         doc.coalesce(1).write.mode("overwrite").parquet(self.path("state", "tag=" + _tag(state["run"])))
 
     def read(self, *parts: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(*parts))
+        schema = STORED_SCHEMAS.get(parts[0]) if len(parts) == 1 else None
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.path(*parts))
 
 
 def _tag(run_text: str) -> str:
@@ -205,7 +219,12 @@ class StoredWarehouse(Warehouse):
         return history_from_snapshots(snaps, self.loaded_days, TERMINAL_KEY, facts_mod.TERMINAL_COLUMNS)
 
     def bitemporal(self, spec, full_at=None) -> DataFrame:
-        h = self.store.read("history", spec.name, self.state["histories"][spec.name])
+        tag = self.state["histories"].get(spec.name)
+        if tag is None:
+            # Nothing of this source was ever synced: an empty history.
+            h = _no_versions(self.spark, spec)
+        else:
+            h = self.store.read("history", spec.name, tag)
         return h.withColumn("sys_from", F.col("inserted_at")).withColumn("sys_to", F.lit(None).cast("timestamp_ntz"))
 
 
@@ -242,3 +261,12 @@ def bootstrap_store(wh: Warehouse, store: NightlyStore) -> None:
         (rep.cumulative_report(originals, rep.report_days(wh, replay=True))
          .write.mode("overwrite").partitionBy("report_dt").parquet(store.path("report")))
     store.write_state(state)
+
+
+def _no_versions(spark: SparkSession, spec) -> DataFrame:
+    """An empty history of one source, typed like the stored ones."""
+    types = {"date_of_birth": "date", "passport_valid_to": "date", "valid_to": "date"}
+    cols = [F.lit(None).cast(types.get(c, "string")).alias(c) for c in spec.columns]
+    ts = [F.lit(None).cast("timestamp_ntz").alias(c) for c in ("effective_from", "effective_to")]
+    return spark.range(0).select(*cols, *ts, F.lit(None).cast("string").alias("deleted_flg"),
+                                 F.lit(None).cast("timestamp_ntz").alias("inserted_at"))
