@@ -1 +1 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used by the tests."""
+"""SQL (DuckDB dialect) stating independently what some jobs return, used by the tests."""
