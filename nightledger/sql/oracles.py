@@ -213,6 +213,26 @@ FROM last3 GROUP BY sid
 HAVING sum(CASE WHEN ares = 'SUCCESS' THEN 1 ELSE 0 END) = 0
    AND sum(CASE WHEN aamt >= prev_amt THEN 1 ELSE 0 END) = 0
    AND min(aamt) > any_value(samt)""",
+    "card_session_windows": "WITH " + FACTS + """,
+g AS (
+  SELECT card_num, trans_date, oper_result,
+         CASE WHEN lag(trans_date) OVER w IS NULL
+                OR trans_date - lag(trans_date) OVER w > INTERVAL 1200 SECOND THEN 1 ELSE 0 END AS new_session
+  FROM facts WHERE trans_date IS NOT NULL
+  WINDOW w AS (PARTITION BY card_num ORDER BY trans_date)
+),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY card_num ORDER BY trans_date
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM g)
+SELECT card_num, min(trans_date) AS session_start, max(trans_date) AS session_end, count(*) AS attempts,
+       count(*) FILTER (WHERE oper_result = 'SUCCESS') AS successes
+FROM s GROUP BY card_num, session""",
+    "approx_heavy_cards": """
+SELECT card_num, CAST(count(*) AS DOUBLE) AS approx_rows FROM card_txns GROUP BY card_num
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM card_txns)""",
+    "stream_card_minute_counts": "WITH " + STREAM_FACTS + """
+SELECT card_num, time_bucket(INTERVAL 1 MINUTE, trans_date) AS window_start, count(*) AS attempts,
+       count(*) FILTER (WHERE oper_result IS DISTINCT FROM 'SUCCESS') AS rejects
+FROM facts WHERE trans_date IS NOT NULL GROUP BY ALL""",
     "duplicate_transaction_lines": """
 SELECT file_name, trans_id, count(*) AS copies FROM card_txns
 GROUP BY trans_id, trans_date, amt, card_num, oper_type, oper_result, terminal, file_name HAVING count(*) > 1""",

@@ -16,11 +16,14 @@ from nightledger.streaming import alerts
 from nightledger.tables import INPUT_TABLES, load_tables
 
 
-def _probing_over_all_files(spark, folder):
+def _facts_of_all_files(spark, folder):
     t = load_tables(spark, folder)
     lines = facts_mod.feed_rows(t.card_txns, file_manifest(t.feed_files), "transactions")
-    facts = facts_mod.transaction_facts(facts_mod.classify_transaction_lines(lines))
-    return alerts.amount_probing_alerts(facts)
+    return facts_mod.transaction_facts(facts_mod.classify_transaction_lines(lines))
+
+
+def _probing_over_all_files(spark, folder):
+    return alerts.amount_probing_alerts(_facts_of_all_files(spark, folder))
 
 
 JOBS = {
@@ -40,6 +43,9 @@ JOBS = {
     "load_blacklist_facts": loading.load_blacklist_facts,
     "read_terminal_feed": loading.read_terminal_feed,
     "stream_amount_probing_alerts": _probing_over_all_files,
+    "stream_card_minute_counts": lambda spark, folder: alerts.card_minute_counts(_facts_of_all_files(spark, folder)),
+    "card_session_windows": monitoring.card_session_windows,
+    "approx_heavy_cards": monitoring.approx_heavy_cards,
 }
 
 
