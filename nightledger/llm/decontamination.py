@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from nightledger.llm.tables import keep, table
+from nightledger.llm.tables import keep, sent_if_small, table
 
 WINDOW = 13
 # Terms looked up for each window, rarest first.
@@ -24,8 +24,6 @@ LISTS = 2
 ONE_IN = 20
 # Rare terms of a passage that stand in order, but up to this many words off, make a near match.
 SLACK = 10
-# A table of this many terms may be broadcast (terms are words, about 100 bytes each in memory).
-BROADCAST_TERMS = 200_000
 
 
 def words(text: Column) -> Column:
@@ -37,7 +35,7 @@ def words(text: Column) -> Column:
 
 def _only(tokens: DataFrame, terms: DataFrame) -> DataFrame:
     """Tokens whose term is in ``terms``; the terms are sent to all workers if few."""
-    return tokens.join(F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms, "term")
+    return tokens.join(sent_if_small(terms, F.octet_length("term") + 60), "term")
 
 
 def _rare_terms(items: DataFrame, frequency: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightledger.storage import new_work_dir
 
@@ -17,3 +18,10 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(df: DataFrame, row_bytes: Column | int = 100, limit: int = 64 << 20) -> DataFrame:
+    """``df`` marked for a broadcast if its rows were measured to take ``limit`` bytes at most;
+    otherwise unchanged, so that a join deals both sides out by key."""
+    size = df.agg(F.sum(F.lit(row_bytes) if isinstance(row_bytes, int) else row_bytes)).first()[0] or 0
+    return F.broadcast(df) if size <= limit else df

@@ -23,7 +23,8 @@ _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _SHIFT = np.uint64(29)
 
 
-def _byte_codes(fold_case: bool) -> np.ndarray:
+def byte_codes(fold_case: bool) -> np.ndarray:
+    """A random odd number for each byte value."""
     codes = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
     if fold_case:
         codes[65:91] = codes[97:123]
@@ -100,15 +101,19 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     after[-1] = False
     after[:-1] = inside[1:]
     last = np.flatnonzero(inside & (edges[1:] | ~after)) + 1
-    powers = _powers(_BASE, len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_codes(fold_case=True)[data] * powers, out=sums[1:])
-    return mix((sums[last] - sums[first]) * _powers(_BASE_INVERSE, len(data))[first]), np.searchsorted(first, starts)
+    return range_hashes(byte_codes(fold_case=True)[data], first, last), np.searchsorted(first, starts)
+
+
+def range_hashes(codes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of the ranges from ``first`` up to ``last`` of a sequence of byte codes."""
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _powers(_BASE, len(codes)), out=sums[1:])
+    return mix((sums[last] - sums[first]) * _powers(_BASE_INVERSE, len(codes))[np.minimum(first, len(codes) - 1)])
 
 
 def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` bytes (a power of two) that start at each position."""
-    hashes = _byte_codes(fold_case=False)[data]
+    hashes = byte_codes(fold_case=False)[data]
     span = 1
     while span < length:
         hashes = combine(hashes[:-span], hashes[span:])
