@@ -13,26 +13,29 @@ from nightledger.llm.decontamination import contamination
 from nightledger.llm.mixing import mix_sources
 from nightledger.llm.near_duplicates import near_duplicate_groups
 from nightledger.llm.personal_data import redacted
-from nightledger.llm.quality import KEEP_FROM, fit_quality_model, labelled_texts, quality_score
-from nightledger.llm.tables import keep, table
+from nightledger.llm.quality import KEEP_FROM, fit_quality_model, quality_score
+from nightledger.llm.tables import keep, sent_if_small, table
 
 
 def drop_bad_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents whose quality score is 0.7 or more, learnt from all labels."""
-    model = fit_quality_model(labelled_texts(docs, table(spark, tables_dir, "labels")))
+    model = fit_quality_model(docs, table(spark, tables_dir, "labels"))
     return docs.filter(quality_score(model, "text") >= KEEP_FROM)
 
 
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    dropped = keep(dropped.select("doc_id").distinct(), "dropped")
+    return docs.join(sent_if_small(dropped, 24), "doc_id", "left_anti")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near-duplicates."""
-    dropped = near_duplicate_groups(docs).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    return _without(docs, near_duplicate_groups(docs).filter("not kept"))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in the benchmark."""
-    dropped = contamination(docs, table(spark, tables_dir, "benchmark")).filter("contaminated").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    return _without(docs, contamination(docs, table(spark, tables_dir, "benchmark")).filter("contaminated"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

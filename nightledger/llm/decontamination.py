@@ -81,7 +81,7 @@ def passage_matches(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataF
 
 def _compared(docs: DataFrame, meeting: DataFrame) -> DataFrame:
     """Compare the documents word by word with the items laid over them."""
-    seen = (docs.join(meeting.select("doc_id").distinct(), "doc_id", "left_semi")
+    seen = (docs.join(sent_if_small(meeting.select("doc_id").distinct(), 24), "doc_id", "left_semi")
             .select("doc_id", words(F.col("text")).alias("text_words")).join(meeting, "doc_id"))
     start = F.greatest(F.col("shift"), F.lit(0))
     same = F.zip_with(F.slice("text_words", start + 1, F.col("n")), F.slice("words", start - F.col("shift") + 1, F.col("n")),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from nightledger.llm.tables import keep, table
+from nightledger.llm.tables import keep, sent_if_small, table
 
 MAX_REPEATS = 2.0
 # Documents are dealt to blocks of about this many; each pass reads the blocks in an order of its own.
@@ -98,7 +98,7 @@ def _partial_pass(dealt: DataFrame, seed: int) -> DataFrame:
     spent = F.coalesce(F.sum("tokens").over(turn.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     begun = (blocks.withColumn("_left", F.col("_rest") - spent).filter("_left > 0")
              .select("_source", "block", "_left", (F.col("tokens") <= F.col("_left")).alias("_whole")))
-    held = dealt.join(begun, ["_source", "block"])
+    held = dealt.join(sent_if_small(keep(begun, "blocks")), ["_source", "block"])
     within = (Window.partitionBy("_source", "block").orderBy(F.xxhash64("doc_id", "pass", F.lit(seed)), "doc_id", "_tokens")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cut = held.filter("not _whole").withColumn("_used", F.sum("_tokens").over(within)).filter("_used <= _left").drop("_used")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from nightledger._workers import ship_by_value
 from nightledger.llm.components import connected_components
-from nightledger.llm.tables import keep, table
+from nightledger.llm.tables import keep, sent_if_small, table
 from nightledger.llm.textbytes import combine, mix, text_blocks, text_bytes, word_hashes
 
 ship_by_value(__name__)
@@ -25,9 +25,10 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 BANDS = 32
 ROWS = 4
-# A sketch holds two bits of each of the 128 minima. For sets at the threshold, more bits than this differ
-# about once in a million pairs.
-DIFFERING_BITS = 62
+# A sketch holds one bit of each of so many further minima. For sets at the threshold an eighth of the bits
+# differ on average, and more than the number below about once in a million pairs.
+SKETCH_BITS = 1024
+DIFFERING_BITS = 178
 
 
 def shingle_sets(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,26 +78,29 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = minima[:, ::ROWS] + np.arange(BANDS, dtype=np.uint64)
         for k in range(1, ROWS):
             bands = combine(bands, minima[:, k::ROWS])
-        bits = np.unpackbits((minima >> np.uint64(56)).astype(np.uint8)[:, :, None], axis=2, count=2)
-        sketch = np.packbits(bits.reshape(len(sizes), -1), axis=1).view(np.int64)
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"),
             pa.array(sizes),
             pa.array([row.tobytes() for row in content], pa.binary()),
-            _lists(sketch),
             _lists(bands.view(np.int64)),
-        ], ["doc_id", "n_shingles", "content", "sketch", "bands"])
+        ], ["doc_id", "n_shingles", "content", "bands"])
 
 
 def _lists(rows: np.ndarray) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), rows.shape[1]).cast(pa.list_(pa.int64()))
 
 
-def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketched_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    factors, shifts = (x[BANDS * ROWS:] for x in _hash_family(BANDS * ROWS + SKETCH_BITS))
     for batch in text_blocks(batches):
         shingles, starts = shingle_sets(*text_bytes(batch.column("text")))
+        bits = np.zeros((batch.num_rows, SKETCH_BITS), bool)
+        full = np.flatnonzero(np.diff(starts))
+        for k in range(SKETCH_BITS if len(full) else 0):
+            bits[full, k] = np.minimum.reduceat(shingles * factors[k] + shifts[k], starts[:-1][full]) >> np.uint64(20) & np.uint64(1)
         lists = pa.LargeListArray.from_arrays(starts, pa.array(shingles.view(np.int64))).cast(pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, _lists(np.packbits(bits, axis=1).view(np.int64))],
+                                         ["doc_id", "shingles", "sketch"])
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -115,10 +119,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     group are not paired with one another.
     """
     docs = docs.select("doc_id", "text")
-    signed = keep(docs.mapInArrow(_signatures, "doc_id bigint, n_shingles bigint, content binary, sketch array<bigint>, "
+    signed = keep(docs.mapInArrow(_signatures, "doc_id bigint, n_shingles bigint, content binary, "
                                                "bands array<bigint>"), "signatures")
     unique = keep(signed.filter("n_shingles > 0").groupBy("content")
-                  .agg(F.min(F.struct("doc_id", "sketch", "bands")).alias("first"))
+                  .agg(F.min(F.struct("doc_id", "bands")).alias("first"))
                   .select("content", "first.*"), "representatives")
     links = _links(docs, unique)
     same_set = (signed.filter("n_shingles > 0").select("doc_id", "content")
@@ -131,12 +135,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def _links(docs: DataFrame, unique: DataFrame) -> DataFrame:
-    members = unique.select("doc_id", "sketch", F.explode("bands").alias("bucket"))
+    members = unique.select("doc_id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    members = members.join(shared, "bucket")
+    members = keep(members.join(shared, "bucket"), "members")
+    sets = keep(docs.join(sent_if_small(members.select("doc_id").distinct(), 24), "doc_id", "left_semi")
+                .mapInArrow(_sketched_sets, "doc_id bigint, shingles array<bigint>, sketch array<bigint>"), "sets")
     # A text that others were copied from meets more documents than its copies do.
     meets = members.groupBy("doc_id").agg(F.sum("n").alias("meets"))
-    members = keep(members.drop("n").join(meets, "doc_id").withColumn("component", F.col("doc_id")), "buckets")
+    members = keep(members.drop("n").join(meets, "doc_id").join(sets.select("doc_id", "sketch"), "doc_id").withColumn("component", F.col("doc_id")), "buckets")
     size, apart, links = members.count(), _pairs_apart(members), None
     few = apart <= 4 * size
     while apart:
@@ -150,7 +156,7 @@ def _links(docs: DataFrame, unique: DataFrame) -> DataFrame:
             pairs = (members.join(centres, "bucket").filter("component <> centre.component")
                      .filter(_alike(F.col("sketch"), F.col("centre.sketch")))
                      .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b")))
-        found = _confirmed(docs, keep(pairs.distinct(), "pairs"))
+        found = _confirmed(sets, keep(pairs.distinct(), "pairs"))
         links = found if links is None else links.unionByName(found)
         if few:
             break
@@ -172,15 +178,12 @@ def _pairs_apart(members: DataFrame) -> int:
 
 def _alike(sketch: Column, other: Column) -> Column:
     """Whether two sketches are close enough for sets that reach the threshold."""
-    words = BANDS * ROWS * 2 // 64
-    return sum(F.bit_count(sketch[k].bitwiseXOR(other[k])) for k in range(words)) <= DIFFERING_BITS
+    return sum(F.bit_count(sketch[k].bitwiseXOR(other[k])) for k in range(SKETCH_BITS // 64)) <= DIFFERING_BITS
 
 
-def _confirmed(docs: DataFrame, alike: DataFrame) -> DataFrame:
+def _confirmed(sets: DataFrame, alike: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets reach the threshold, as links."""
-    ends = alike.select(F.col("a").alias("doc_id")).unionByName(alike.select(F.col("b").alias("doc_id"))).distinct()
-    sets = keep(docs.join(ends, "doc_id", "left_semi").mapInArrow(_shingle_lists, "doc_id bigint, shingles array<bigint>"),
-                "shingles")
+    sets = sets.select("doc_id", "shingles")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return keep(alike.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
                 .filter(100 * both >= PERCENT * (F.size("shingles_a") + F.size("shingles_b") - both))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger._workers import ship_by_value
-from nightledger.llm.tables import table
+from nightledger.llm.tables import keep, table
 
 ship_by_value(__name__)
 
@@ -70,37 +70,51 @@ def _inputs(texts: pa.Array, good: bytes, bad: bytes) -> tuple[np.ndarray, np.nd
     return _curve_inputs(difference, with_good / np.maximum(size, 1), size), size
 
 
-def _fit_curve(inputs: np.ndarray, good: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
-    """Logistic regression by Newton steps."""
+def _fit_curve(inputs: np.ndarray, good: np.ndarray, penalty: float = 0.01) -> np.ndarray:
+    """Logistic regression by Newton steps, each halved until it lowers the loss."""
+    def loss(weights: np.ndarray) -> float:
+        logits = inputs @ weights
+        return np.logaddexp(0, logits).sum() - good @ logits + penalty / 2 * weights @ weights
+
     weights = np.zeros(inputs.shape[1])
-    for _ in range(40):
+    for _ in range(60):
         chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
         slope = inputs.T @ (good - chance) - penalty * weights
-        bend = (inputs * (chance * (1 - chance) + 1e-9)[:, None]).T @ inputs + penalty * np.eye(len(weights))
+        bend = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + penalty * np.eye(len(weights))
         step = np.linalg.solve(bend, slope)
-        weights = weights + step
-        if np.abs(step).max() < 1e-8:
+        while np.abs(step).max() > 1e-8 and loss(weights + step) > loss(weights):
+            step = step / 2
+        if np.abs(step).max() <= 1e-8:
             break
+        weights = weights + step
     return weights
 
 
-def fit_quality_model(labelled: DataFrame, sample_rows: int = 6000, dictionary_bytes: int = 1 << 17) -> QualityModel:
-    """Learn from ``labelled(text, quality)``, quality 1 for good and 0 for bad.
+def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000,
+                      dictionary_bytes: int = 1 << 17) -> QualityModel:
+    """Learn from ``docs(doc_id, text)`` with ``labels(doc_id, quality)``, 1 for good and 0 for bad.
 
     ``sample_rows`` bounds what is learnt from: each dictionary sees one piece of that many
     texts at most, and the curve is fitted on that many other texts. The rows are drawn by
-    a hash of the text. Rows without a text or label are left out. Without rows of both
+    a hash of doc_id. Rows without a text or label are left out. Without rows of both
     labels there is nothing to compare, and every text gets the share of good rows.
     """
-    labelled = (labelled.select(F.col("text"), F.col("quality").cast("int").alias("quality"), F.xxhash64("text").alias("draw"))
-                .filter("quality in (0, 1) and text <> ''"))
+    drawn = (labels.select("doc_id", F.col("quality").cast("int").alias("quality"), F.xxhash64("doc_id").alias("draw"))
+             .filter("quality in (0, 1)").distinct())
+    examples, others = drawn.filter("pmod(draw, 2) = 0"), drawn.filter("pmod(draw, 2) = 1")
+
+    def first(rows: DataFrame, use: str) -> DataFrame:
+        return rows.orderBy("draw", "doc_id", "quality").limit(sample_rows).withColumn("use", F.lit(use))
+
+    chosen = first(examples.filter("quality = 1"), "good").unionByName(first(examples.filter("quality = 0"), "bad")).unionByName(
+        first(others, "curve"))
     pieces = F.ceil(F.length("text") / PIECE)
     piece = F.substring("text", (F.pmod(F.shiftright("draw", 8), pieces) * PIECE + 1).cast("int"), F.lit(PIECE))
-    examples = labelled.filter("pmod(draw, 2) = 0").withColumn("piece", piece)
-    good, bad = ([row.piece.encode() for row in
-                  examples.filter(F.col("quality") == q).orderBy("draw").limit(sample_rows).select("piece").collect()]
-                 for q in (1, 0))
-    curve = labelled.filter("pmod(draw, 2) = 1").orderBy("draw").limit(sample_rows)
+    texts = keep(docs.select("doc_id", "text").filter("text <> ''").join(F.broadcast(chosen), "doc_id")
+                 .select("use", "quality", "draw", F.when(F.col("use") == "curve", F.col("text")).otherwise(piece).alias("text")), "examples")
+    good, bad = ([row.text.encode() for row in texts.filter(F.col("use") == use).orderBy("draw", "text").collect()]
+                 for use in ("good", "bad"))
+    curve = texts.filter("use = 'curve'")
     prior = curve.agg(F.avg("quality")).first()[0]
     prior = float(prior) if prior is not None else float(len(good) >= len(bad))
     if not good or not bad or prior in (0.0, 1.0):
@@ -111,7 +125,7 @@ def fit_quality_model(labelled: DataFrame, sample_rows: int = 6000, dictionary_b
     def inputs(texts: pa.Array) -> pa.Array:
         return pa.array(list(_inputs(texts, *dictionaries)[0]), pa.list_(pa.float64()))
 
-    rows = curve.repartition(16).select(inputs("text").alias("inputs"), "quality").collect()
+    rows = curve.select("draw", inputs("text").alias("inputs"), "quality").orderBy("draw").collect()
     weights = _fit_curve(np.array([row.inputs for row in rows]), np.array([row.quality for row in rows], float))
     return QualityModel(*dictionaries, tuple(weights.tolist()), prior)
 
@@ -138,15 +152,11 @@ def quality_score(model: QualityModel, text: Column | str) -> Column:
     return score(text)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "quality").filter("quality is not null"), "doc_id")
-
-
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a model that has not seen the held-out quarter of the
     labels. ``predicted`` is 1 from a score of 0.7."""
     docs = table(spark, tables_dir, "documents")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
-    seen = labelled_texts(docs, table(spark, tables_dir, "labels")).filter(~held_out)
-    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(fit_quality_model(seen), "text").alias("score"))
+    model = fit_quality_model(docs, table(spark, tables_dir, "labels").filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(model, "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))
