@@ -97,7 +97,7 @@ def _merge(group: pa.Table) -> pa.Table:
                 bits[at] = True
         found = (np.packbits(bits).tobytes(), b"")
     else:
-        found = (keys.tobytes(), counts.tobytes())
+        found = (keys.tobytes(), counts.astype(np.uint32).tobytes())
     return pa.Table.from_pylist([{"pairs": pairs, "part": group.column("part")[0].as_py(), "keys": found[0],
                                   "counts": found[1]}], _COUNTS)
 
@@ -111,7 +111,7 @@ def _scorer(model: Callable, total: int, vocabulary: int, parts_bits: int, passe
             tokens, before, first = _tokens(batch)
             at = np.minimum(np.searchsorted(words, tokens), max(len(words) - 1, 0))
             known = words[at] == tokens if len(words) else np.zeros(len(tokens), bool)
-            count = np.where(known, counts[at] if len(words) else 0, 0)
+            count = np.where(known, counts[at] if len(words) else 0, 0).astype(np.int64)
             alone = (count + 1) / (total + vocabulary + 1)
             pair = combine(before, tokens)
             part = (pair >> np.uint64(64 - parts_bits)).astype(np.int64)
@@ -172,14 +172,16 @@ def language_model_scores(docs: DataFrame, training: Column) -> DataFrame:
 def _model_arrays(counted: DataFrame, parts_bits: int) -> tuple[np.ndarray, ...]:
     """Sorted word hashes and their counts; the filter, and where each of its pieces starts
     and how many bits it has."""
-    rows = counted.orderBy("pairs", "part").toArrow()
-    pairs = rows.column("pairs").to_numpy()
-    keys, counts = rows.column("keys").to_pylist(), rows.column("counts").to_pylist()
-    n = int((~pairs.astype(bool)).sum())
+    # One stored part after the other, so that the JVM never holds the whole model.
+    held: dict[bool, list] = {False: [], True: []}
+    for row in counted.orderBy("pairs", "part").toLocalIterator():
+        held[row.pairs].append((row.part, bytes(row["keys"]), bytes(row["counts"])))
     sizes = np.zeros(1 << parts_bits, np.int64)
-    sizes[rows.column("part").to_numpy()[n:]] = [len(piece) for piece in keys[n:]]
-    return (np.frombuffer(b"".join(keys[:n]), np.uint64), np.frombuffer(b"".join(counts[:n]), np.int64),
-            np.frombuffer(b"".join(keys[n:]), np.uint8), np.cumsum(sizes) - sizes, (sizes * 8).astype(np.uint64))
+    for part, piece, _ in held[True]:
+        sizes[part] = len(piece)
+    words, counts, pieces = (b"".join(x[k] for x in held[pairs]) for pairs, k in ((False, 1), (False, 2), (True, 1)))
+    return (np.frombuffer(words, np.uint64), np.frombuffer(counts, np.uint32), np.frombuffer(pieces, np.uint8),
+            np.cumsum(sizes) - sizes, (sizes * 8).astype(np.uint64))
 
 
 def language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
