@@ -31,7 +31,7 @@ LENGTH = 100
 ANCHOR = 64
 SHIFTS = LENGTH - ANCHOR
 # Bytes of text whose anchors are compared in one task, and bytes of surroundings sorted in one task.
-TEXT_A_PART = 16 << 20
+TEXT_A_PART = 4 << 20
 SORTED_A_PART = 3 << 19
 
 _ANCHORS = np.dtype([("anchor", "<u8"), ("around", "<u8"), ("doc", "<i8"), ("at", "<u4"), ("left", "u1"), ("right", "u1")])
@@ -105,8 +105,7 @@ def _compared_anchors(group: pa.Table) -> pa.Table:
     several = first & (np.bincount(anchor, first)[anchor] > 1)
     start, stop = rows["at"].astype(np.int64) - rows["left"], rows["at"].astype(np.int64) + rows["right"]
     chosen = later | several
-    return pa.Table.from_arrays([pa.array(rows["anchor"].view(np.int64)[chosen] if rows["anchor"].flags.c_contiguous
-                                          else np.ascontiguousarray(rows["anchor"]).view(np.int64)[chosen], mask=later[chosen]),
+    return pa.Table.from_arrays([pa.array(rows["anchor"][chosen].view(np.int64), mask=later[chosen]),
                                  pa.array(rows["doc"][chosen]), pa.array(start[chosen]), pa.array(stop[chosen])], schema=_RANGES)
 
 
@@ -129,14 +128,15 @@ def _repeated_strings(group: pa.Table) -> pa.Table:
     offset = np.arange(len(data)) - (closing - size + 1)[piece]
     order = order[(offset + LENGTH < size[piece])[order]]
     owner = piece[order]
-    alike = np.zeros(len(order), bool)
-    inside = np.arange(LENGTH)
-    for a in range(1, len(order), 1 << 14):
-        b = min(a + (1 << 14), len(order))
-        alike[a:b] = (data[order[a:b, None] + inside] == data[order[a - 1:b - 1, None] + inside]).all(axis=1)
-    alike[1:] &= anchor[owner[1:]] == anchor[owner[:-1]]
     if not len(order):
         return _RANGES.empty_table()
+    alike = np.zeros(len(order), bool)
+    alike[1:] = True
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))  # the eight bytes from each position on
+    for k in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        ahead = eight[order + k]
+        alike[1:] &= ahead[1:] == ahead[:-1]
+    alike[1:] &= anchor[owner[1:]] == anchor[owner[:-1]]
     place = (np.unique(doc, return_inverse=True)[1][owner] << 32) + begin[owner] + offset[order]
     heads = np.flatnonzero(~alike)
     earliest = np.repeat(np.minimum.reduceat(place, heads), np.diff(np.append(heads, len(order))))

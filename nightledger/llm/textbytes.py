@@ -50,10 +50,10 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
     """The first ``count`` powers of ``base``, kept for the next block."""
     held = _POWERS.get(int(base))
     if held is None or len(held) < count:
-        held = np.full(max(count, 1 << 21), base)
+        held = np.full(max(count, 5 << 18), base)
         held[0] = 1
         np.multiply.accumulate(held, out=held)
-        if count <= 1 << 22:
+        if count <= 1 << 21:
             _POWERS[int(base)] = held
     return held[:count]
 
@@ -70,7 +70,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
-                limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+                limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches into runs of rows whose texts hold about ``limit`` bytes, so the
     arrays made from them stay small. A longer text comes alone and whole."""
     for batch in batches:
