@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from nightledger.config import AMOUNT_TYPE
 
-_EVENT_TIME_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_AMOUNT_LAYOUT = r"^[0-9]+(,[0-9]{1,2})?$"
+_EVENT_TIME_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_AMOUNT_LAYOUT = r"^[0-9]+(,[0-9]{1,2})?\z"
 
 
 def _col(c) -> Column:
@@ -39,4 +39,4 @@ def parse_amount(c) -> Column:
 def parse_file_date(c) -> Column:
     """``DDMMYYYY`` text to a date, NULL unless it is eight ASCII digits forming a real date."""
     s = _col(c)
-    return F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_date(s, "ddMMyyyy"))
+    return F.when(s.rlike(r"^[0-9]{8}\z"), F.try_to_date(s, "ddMMyyyy"))

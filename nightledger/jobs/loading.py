@@ -85,7 +85,7 @@ def terminal_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame
     snap = wh.terminal_snapshots.join(F.broadcast(pairs), "file_date").alias("s")
     hist = wh.terminal_history.where(F.col("deleted_flg") == "N").alias("h")
     prev_midnight = F.col("s.prev_date").cast("timestamp_ntz")
-    same = (F.col("s.terminal_id") == F.col("h.terminal_id")) \
+    same = F.col("s.terminal_id").eqNullSafe(F.col("h.terminal_id")) \
         & prev_midnight.between(F.col("h.effective_from"), F.col("h.effective_to"))
     for c in ("terminal_type", "terminal_city", "terminal_address"):
         same = same & F.col(f"s.{c}").eqNullSafe(F.col(f"h.{c}"))

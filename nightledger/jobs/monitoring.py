@@ -9,8 +9,13 @@ from nightledger.config import PROBING_SECONDS, SUCCESS
 from nightledger.functions import epoch_seconds, from_epoch_seconds, hour_start
 from nightledger.jobs.common import warehouse
 from nightledger.operators.temporal import point_in_time_join
+from nightledger.plans.facts import classify_transaction_lines, feed_rows, transaction_facts
+from nightledger.sources.manifest import file_manifest
 from nightledger.tables import load_tables
 
+# Counters that the search for heavy cards keeps: its error is about 3.5 / TRACKED_CARDS of all lines.
+TRACKED_CARDS = 16384
+
 
 def late_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded transactions delivered in a file of a later day than their event day."""
@@ -61,10 +66,11 @@ def reject_rate_by_terminal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_cards_per_terminal_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct cards per terminal and day (HyperLogLog++, 1% target error)."""
+    """Approximate distinct cards per terminal and day (a HyperLogLog sketch, which
+    is exact for small groups and within about 1% beyond)."""
     f = warehouse(spark, tables_dir).facts
     return (f.groupBy("terminal", F.col("trans_date").cast("date").alias("event_date"))
-            .agg(F.approx_count_distinct("card_num", 0.01).cast("double").alias("cards")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("card_num", 13)).cast("double").alias("cards")))
 
 
 def approx_amount_quantiles_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,21 +84,23 @@ def approx_amount_quantiles_by_city(spark: SparkSession, tables_dir: str) -> Dat
 def approx_heavy_cards(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Cards carrying at least ``share`` of all transaction lines.
 
-    Counts are combined map-side, so each task holds one counter per card it has seen,
-    and only the total line count (one number) reaches the driver; reported counts are exact."""
+    One scan keeps at most ``TRACKED_CARDS`` counters a task (a mergeable frequent-items
+    sketch), which is exact to well under a thousandth of all lines."""
     t = load_tables(spark, tables_dir).card_txns
-    n = t.count()
-    return (t.groupBy("card_num").agg(F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") >= F.lit(n * share))
-            .select("card_num", F.col("rows").cast("double").alias("approx_rows")))
+    found = t.agg(F.expr(f"approx_top_k(card_num, {int(2 / share)}, {TRACKED_CARDS})").alias("cards"), F.count(F.lit(1)).alias("n"))
+    return (found.select(F.explode("cards").alias("card"), "n").where(F.col("card.count") >= F.col("n") * (share * 0.95))
+            .select(F.col("card.item").alias("card_num"), F.col("card.count").cast("double").alias("approx_rows")))
 
 
 def card_session_windows(spark: SparkSession, tables_dir: str, gap_seconds: int = PROBING_SECONDS) -> DataFrame:
-    """Per card, maximal runs of attempts with gaps of at most ``gap_seconds``.
+    """Per card, maximal runs of attempts with gaps of at most ``gap_seconds``, over every
+    validly named transaction file.
 
     Sessions are first cut within each (card, day), so a busy card spreads over many
     tasks; the few partial sessions per card are then chained across midnights."""
-    f = warehouse(spark, tables_dir).facts.where(F.col("trans_date").isNotNull())
+    t = load_tables(spark, tables_dir)
+    lines = feed_rows(t.card_txns, file_manifest(t.feed_files), "transactions")
+    f = transaction_facts(classify_transaction_lines(lines)).where(F.col("trans_date").isNotNull())
     local_w = Window.partitionBy("card_num", "day").orderBy("ts_s")
     local = (f.select("card_num", F.col("trans_date").cast("date").alias("day"),
                       epoch_seconds("trans_date").alias("ts_s"),

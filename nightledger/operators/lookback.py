@@ -73,7 +73,7 @@ def rule_features(bucketed: DataFrame) -> DataFrame:
     df = df.select("*", *lag_cols)
     df = df.withColumn("_prev", F.first(F.struct(*[f"lag{k}" for k in range(1, LAGS + 1)])).over(second))
     # Rule 3: runs of equal cities among successful rows with a city.
-    resolved = F.when((F.col("oper_result") == SUCCESS) & F.col("city").isNotNull(), F.col("city"))
+    resolved = F.when((F.col("oper_result") == SUCCESS) & F.col("card_num").isNotNull(), F.col("city"))
     df = df.withColumn("_rcity", resolved)
     df = df.withColumn("_last_city", F.last("_rcity", ignorenulls=True).over(before)) \
            .withColumn("_last_ts", F.last(F.when(F.col("_rcity").isNotNull(), F.col("ts_s")),
@@ -117,11 +117,12 @@ def multi_city_flag(lookback_s: int = MULTI_CITY_SECONDS) -> F.Column:
     """Rule 3 on a row of :func:`rule_features`: successful rows of the card in
     ``[t - lookback, t]`` resolve to more than one city."""
     n = F.col("_newest")
-    return F.coalesce(n["other_ts"] >= F.col("ts_s") - F.lit(lookback_s), F.lit(False))
+    return F.coalesce(n["other_ts"] >= F.col("ts_s") - F.lit(lookback_s), F.lit(False)) & F.col("card_num").isNotNull()
 
 
 def city_counts(bucketed: DataFrame, lookback_s: int = MULTI_CITY_SECONDS) -> DataFrame:
-    """Exact number of distinct cities of successful rows in ``[t - lookback, t]``."""
+    """Exact number of distinct cities of successful rows in ``[t - lookback, t]``. Rows
+    without a card belong to no card, so theirs is 0."""
     frame = Window.partitionBy("card_num", "bucket_dt").orderBy("ts_s").rangeBetween(-lookback_s, 0)
-    resolved = F.when((F.col("oper_result") == SUCCESS) & F.col("city").isNotNull(), F.col("city"))
+    resolved = F.when((F.col("oper_result") == SUCCESS) & F.col("card_num").isNotNull(), F.col("city"))
     return bucketed.withColumn("city_count", F.size(F.collect_set(resolved).over(frame)).cast("int"))

@@ -261,7 +261,7 @@ def history_from_snapshots(snapshots: DataFrame, days: Sequence, key: str,
     day_idx = small_frame(spark, [(d, i) for i, d in enumerate(ordered)], "file_date date, day_idx int")
     values = [c for c in columns if c != key]
     # If a snapshot holds two different rows for one key, one of them is kept.
-    one_row = (snapshots.where(F.col(key).isNotNull())
+    one_row = (snapshots
                .groupBy("file_date", key)
                .agg(F.max(F.struct(*values)).alias("_v"))
                .select("file_date", key, *[F.col(f"_v.{c}").alias(c) for c in values]))

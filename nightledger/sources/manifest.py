@@ -13,7 +13,7 @@ def _pattern() -> str:
     """One alternative per feed: ``<feed>`` + any one character + 8 digits + extension.
     The feeds' names are not prefixes of one another, so at most one alternative matches."""
     alts = [f"({prefix})(?s:.)([0-9]{{8}}){ext.replace('.', chr(92) + '.')}" for prefix, ext in FEEDS]
-    return "^(?:" + "|".join(alts) + ")$"
+    return "^(?:" + "|".join(alts) + r")\z"
 
 
 def file_manifest(feed_files: DataFrame) -> DataFrame:

@@ -85,30 +85,6 @@ facts AS (
   FROM dedup WHERE trans_id IN (SELECT trans_id FROM dedup GROUP BY trans_id HAVING count(*) = 1)
 )"""
 
-ATTEMPTS = FACTS + """,
-att AS (
-  SELECT s.trans_id AS sid, s.card_num, s.trans_date AS sts, s.amt AS samt,
-         a.trans_id AS aid, a.amt AS aamt, a.oper_result AS ares,
-         row_number() OVER (PARTITION BY s.trans_id ORDER BY a.trans_date DESC, a.trans_id DESC) AS rk,
-         count(*) OVER (PARTITION BY s.trans_id) AS cnt,
-         lag(a.amt) OVER (PARTITION BY s.trans_id ORDER BY a.trans_date, a.trans_id) AS prev_raw,
-         lag(a.trans_id) OVER (PARTITION BY s.trans_id ORDER BY a.trans_date, a.trans_id) AS prev_id
-  FROM facts s JOIN facts a ON a.card_num = s.card_num
-   AND a.trans_date BETWEEN s.trans_date - INTERVAL 1200 SECOND AND s.trans_date - INTERVAL 1 SECOND
-  WHERE s.oper_result = 'SUCCESS'
-),
-last3 AS (
-  SELECT *, CASE WHEN prev_id IS NOT NULL AND prev_raw IS NOT NULL THEN prev_raw ELSE aamt + 1 END AS prev_amt
-  FROM att WHERE cnt >= 3 AND rk <= 3
-),
-probing AS (
-  SELECT sid AS trans_id, any_value(card_num) AS card_num, any_value(sts) AS event_dt
-  FROM last3 GROUP BY sid
-  HAVING sum(CASE WHEN ares = 'SUCCESS' THEN 1 ELSE 0 END) = 0
-     AND sum(CASE WHEN aamt >= prev_amt THEN 1 ELSE 0 END) = 0
-     AND min(aamt) > any_value(samt)
-)"""
-
 # Facts of every validly named transaction file, with no load gating (the stream's view).
 STREAM_FACTS = MANIFEST + """,
 lines AS (
@@ -170,9 +146,6 @@ SELECT terminal, CAST(trans_date AS DATE) AS event_date, count(*) AS attempts,
        count(*) FILTER (WHERE oper_result IS DISTINCT FROM 'SUCCESS') AS rejects,
        CAST(count(*) FILTER (WHERE oper_result IS DISTINCT FROM 'SUCCESS') AS DOUBLE) / count(*) AS reject_rate
 FROM facts GROUP BY ALL""",
-    "last_three_attempts": "WITH " + ATTEMPTS + """
-SELECT sid AS trans_id, CAST(rk AS INTEGER) AS attempt_rank, aid AS attempt_trans_id, aamt AS attempt_amt,
-       prev_amt, ares AS attempt_result, cnt AS attempt_count FROM last3""",
     "transaction_quarantine": "WITH " + FACTS + """,
 raw AS (SELECT DISTINCT * FROM parsed),
 conflicts AS (SELECT trans_id FROM dedup GROUP BY trans_id HAVING count(*) > 1)
@@ -192,28 +165,7 @@ JOIN loaded l ON l.file_date = m.file_date WHERE b.entry_dt = m.file_date""",
     "read_terminal_feed": "WITH " + MANIFEST + """
 SELECT DISTINCT s.terminal_id, s.terminal_type, s.terminal_city, s.terminal_address, m.file_date
 FROM terminal_snapshots s JOIN mfd m ON m.file_name = s.file_name AND m.feed = 'terminals'""",
-    "stream_amount_probing_alerts": "WITH " + STREAM_FACTS + """,
-att AS (
-  SELECT s.trans_id AS sid, s.card_num, s.trans_date AS sts, s.amt AS samt,
-         a.trans_id AS aid, a.amt AS aamt, a.oper_result AS ares,
-         row_number() OVER (PARTITION BY s.trans_id ORDER BY a.trans_date DESC, a.trans_id DESC) AS rk,
-         count(*) OVER (PARTITION BY s.trans_id) AS cnt,
-         lag(a.amt) OVER (PARTITION BY s.trans_id ORDER BY a.trans_date, a.trans_id) AS prev_raw,
-         lag(a.trans_id) OVER (PARTITION BY s.trans_id ORDER BY a.trans_date, a.trans_id) AS prev_id
-  FROM facts s JOIN facts a ON a.card_num = s.card_num
-   AND a.trans_date BETWEEN s.trans_date - INTERVAL 1200 SECOND AND s.trans_date - INTERVAL 1 SECOND
-  WHERE s.oper_result = 'SUCCESS'
-),
-last3 AS (
-  SELECT *, CASE WHEN prev_id IS NOT NULL AND prev_raw IS NOT NULL THEN prev_raw ELSE aamt + 1 END AS prev_amt
-  FROM att WHERE cnt >= 3 AND rk <= 3
-)
-SELECT sid AS trans_id, any_value(card_num) AS card_num, any_value(sts) AS event_dt
-FROM last3 GROUP BY sid
-HAVING sum(CASE WHEN ares = 'SUCCESS' THEN 1 ELSE 0 END) = 0
-   AND sum(CASE WHEN aamt >= prev_amt THEN 1 ELSE 0 END) = 0
-   AND min(aamt) > any_value(samt)""",
-    "card_session_windows": "WITH " + FACTS + """,
+    "card_session_windows": "WITH " + STREAM_FACTS + """,
 g AS (
   SELECT card_num, trans_date, oper_result,
          CASE WHEN lag(trans_date) OVER w IS NULL

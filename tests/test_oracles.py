@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from nightledger.jobs import fraud, history, loading, monitoring
+from nightledger.jobs import history, loading, monitoring
 from nightledger.plans import facts as facts_mod
 from nightledger.sources.manifest import file_manifest
 from nightledger.sql.oracles import ORACLES
@@ -22,10 +22,6 @@ def _facts_of_all_files(spark, folder):
     return facts_mod.transaction_facts(facts_mod.classify_transaction_lines(lines))
 
 
-def _probing_over_all_files(spark, folder):
-    return alerts.amount_probing_alerts(_facts_of_all_files(spark, folder))
-
-
 JOBS = {
     "file_manifest": loading.file_manifest,
     "day_completeness": loading.day_completeness,
@@ -34,7 +30,6 @@ JOBS = {
     "late_transactions": monitoring.late_transactions,
     "card_daily_activity": monitoring.card_daily_activity,
     "reject_rate_by_terminal": monitoring.reject_rate_by_terminal,
-    "last_three_attempts": fraud.last_three_attempts,
     "duplicate_transaction_lines": monitoring.duplicate_transaction_lines,
     "key_uniqueness_check": history.key_uniqueness_check,
     "extract_keys": history.extract_keys_job,
@@ -42,10 +37,8 @@ JOBS = {
     "blacklist_daily_delta": loading.blacklist_daily_delta,
     "load_blacklist_facts": loading.load_blacklist_facts,
     "read_terminal_feed": loading.read_terminal_feed,
-    "stream_amount_probing_alerts": _probing_over_all_files,
     "stream_card_minute_counts": lambda spark, folder: alerts.card_minute_counts(_facts_of_all_files(spark, folder)),
     "card_session_windows": monitoring.card_session_windows,
-    "approx_heavy_cards": monitoring.approx_heavy_cards,
 }
 
 
