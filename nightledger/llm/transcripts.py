@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nightledger._workers import ship_by_value
 
@@ -55,7 +56,7 @@ def line_signs(lines: list[str]) -> list[int]:
     return [_marker(line)[0] * 4 + 2 * (k > 0 and blank[k - 1]) + blank[k] for k, line in enumerate(lines)]
 
 
-@F.arrow_udf("array<int>")
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
 def _signs_of(texts: pa.Array) -> pa.Array:
     return pa.array([line_signs(t.as_py().split("\n")) for t in texts], pa.list_(pa.int32()))
 

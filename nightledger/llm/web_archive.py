@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nightledger._workers import ship_by_value
 from nightledger.llm.tables import keep, sent_if_small, table
@@ -31,7 +32,7 @@ SERVED = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END
 NOTHING = gzip.compress(b"", mtime=0)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def payload_digest(payloads: pa.Array) -> pa.Array:
     """SHA-1 of a text's UTF-8 bytes in upper-case base32."""
     return pa.array([base64.b32encode(hashlib.sha1(p.as_py().encode()).digest()).decode() for p in payloads], pa.string())
