@@ -147,10 +147,15 @@ def _links(docs: DataFrame, unique: DataFrame) -> DataFrame:
     few = apart <= 4 * size
     while apart:
         if few:
-            other = members.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("other_component"),
-                                   F.col("sketch").alias("other_sketch"))
-            pairs = (members.join(other, "bucket").filter("doc_id < b and component <> other_component")
-                     .filter(_alike(F.col("sketch"), F.col("other_sketch"))).select(F.col("doc_id").alias("a"), "b"))
+            # A pair that shares many buckets is taken in the smallest of them only.
+            mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+            left = members.join(mixed.select("bucket"), "bucket").join(unique.select("doc_id", "bands"), "doc_id")
+            right = left.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("other_component"),
+                                F.col("sketch").alias("other_sketch"), F.col("bands").alias("other_bands"))
+            pairs = (left.join(right, "bucket").filter("doc_id < b and component <> other_component")
+                     .filter(_alike(F.col("sketch"), F.col("other_sketch")))
+                     .filter(F.array_min(F.array_intersect("bands", "other_bands")) == F.col("bucket"))
+                     .select(F.col("doc_id").alias("a"), "b"))
         else:
             centres = members.groupBy("bucket").agg(F.max(F.struct("meets", "doc_id", "component", "sketch")).alias("centre"))
             pairs = (members.join(centres, "bucket").filter("component <> centre.component")
