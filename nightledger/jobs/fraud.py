@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.config import MULTI_CITY_SECONDS, PROBING_SECONDS, SUCCESS
 from nightledger.jobs.common import as_date, as_datetime, last_loaded_day, last_run, warehouse
-from nightledger.operators.lookback import bucket_by_day, city_counts, rule_features
+from nightledger.operators.lookback import LANE, city_counts, rule_features, slotted
 from nightledger.operators.temporal import point_in_time_join
 from nightledger.plans import report as rep
 from nightledger.plans.checks import report_containment
@@ -32,9 +32,7 @@ def _rule(spark, tables_dir, day, which: int) -> DataFrame:
         return rep.bad_passport_alerts(enriched, wh.blacklist)
     if which == 2:
         return rep.invalid_account_alerts(enriched)
-    flags = rep.rule_flags(wh, d)
-    col = "multi_city" if which == 3 else "probing"
-    return rep._alert(enriched.join(flags.where(col), ["trans_id", "report_dt"]), which)
+    return rep.look_back_alerts(enriched, rep.rule_flags(wh, d), which)
 
 
 def fraud_bad_passport(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
@@ -155,7 +153,7 @@ def city_count_last_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every successful transaction, the distinct cities of its card's successful
     transactions in the hour up to it."""
     wh = warehouse(spark, tables_dir)
-    rows = bucket_by_day(rep.city_resolved_facts(wh), MULTI_CITY_SECONDS)
+    rows = slotted(rep.city_resolved(wh.facts, wh.terminal_history), MULTI_CITY_SECONDS)
     counted = city_counts(rows)
     return (counted.where(F.col("is_target") & (F.col("oper_result") == SUCCESS))
             .select("trans_id", "card_num", F.col("trans_date").alias("event_dt"), "city_count"))
@@ -164,23 +162,22 @@ def city_count_last_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 def last_three_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three latest attempts before each successful transaction within 20 minutes."""
     wh = warehouse(spark, tables_dir)
-    rows = bucket_by_day(wh.facts.withColumn("city", F.lit(None).cast("string")), PROBING_SECONDS)
+    rows = slotted(wh.facts.withColumn("city", F.lit(None).cast("string")), PROBING_SECONDS)
     feats = rule_features(rows)
-    count_frame = Window.partitionBy("card_num", "bucket_dt").orderBy("ts_s").rangeBetween(-PROBING_SECONDS, -1)
+    count_frame = Window.partitionBy(*LANE).orderBy("ts_s").rangeBetween(-PROBING_SECONDS, -1)
     feats = feats.withColumn("attempt_count", F.count(F.lit(1)).over(count_frame))
     t = feats.where(F.col("is_target") & (F.col("oper_result") == SUCCESS) & (F.col("attempt_count") >= 3))
     lo = F.col("ts_s") - PROBING_SECONDS
-    out = None
-    for rank in (1, 2, 3):
-        a = F.col("_prev")[f"lag{rank}"]
-        b = F.col("_prev")[f"lag{rank + 1}"]
-        before = F.when(b["ts"].isNotNull() & (b["ts"] >= lo), b["amt"])
-        part = t.select("trans_id", F.lit(rank).alias("attempt_rank"), a["id"].alias("attempt_trans_id"),
-                        a["amt"].alias("attempt_amt"),
+
+    def attempt(rank: int) -> F.Column:
+        a, b = (F.col("_prev")[f"lag{k}"] for k in (rank, rank + 1))
+        before = F.when(b["ts"] >= lo, b["amt"])
+        return F.struct(F.lit(rank).alias("attempt_rank"), a["id"].alias("attempt_trans_id"), a["amt"].alias("attempt_amt"),
                         F.coalesce(before, a["amt"] + F.lit(1)).cast("decimal(18,2)").alias("prev_amt"),
-                        a["res"].alias("attempt_result"), F.col("attempt_count").cast("bigint"))
-        out = part if out is None else out.unionByName(part)
-    return out
+                        a["res"].alias("attempt_result"))
+
+    return (t.select("trans_id", "attempt_count", F.explode(F.array(*map(attempt, (1, 2, 3)))).alias("attempt"))
+            .select("trans_id", "attempt.*", F.col("attempt_count").cast("bigint")))
 
 
 def unresolved_terminal_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

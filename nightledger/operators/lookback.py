@@ -1,11 +1,11 @@
 """Per-card look-back features for the multi-city and amount-probing rules.
 
 Both rules look at the same card's transactions in a short window before each
-transaction. Rows are partitioned by (card, bucket day) rather than by card alone, so a
-very busy card is spread over many tasks: each row lives in its own day's bucket and, when
-it lies within the look-back of the next midnight, is copied into the next day's bucket
-as context. Inside a bucket every feature is a running or offset window (``lag``,
-``last``) that costs O(1) per row; no frame is re-scanned and no pairs are built.
+transaction. Rows are partitioned by card and a slot of a few hours, so a very busy card is
+spread over many tasks: each row lives in its own slot and, when it lies within the
+look-back of the next slot, is copied there as context. Inside a slot every feature of the
+rules is a running or offset window (``lag``, ``last``) that costs O(1) per row; no frame is
+re-scanned and no pairs are built. Rows without a card belong to no card: each stays alone.
 """
 
 from __future__ import annotations
@@ -17,44 +17,47 @@ from nightledger.config import MULTI_CITY_SECONDS, PROBING_ATTEMPTS, PROBING_SEC
 from nightledger.functions import epoch_seconds
 
 LAGS = PROBING_ATTEMPTS + 1
-
-
-def bucket_by_day(rows: DataFrame, lookback_s: int, days: DataFrame | None = None) -> DataFrame:
-    """Assign rows (``trans_date`` required) to day buckets with look-back overlap.
-
-    Adds ``ts_s`` (epoch seconds), ``bucket_dt`` and ``is_target`` (the row's own day).
-    With ``days`` (``report_dt`` plus any columns to carry, such as ``report_run``) only
-    those buckets are built."""
-    ts_s = epoch_seconds("trans_date")
-    event_date = F.col("trans_date").cast("date")
-    next_day = F.date_add(event_date, 1)
-    near_midnight = ts_s >= epoch_seconds(next_day.cast("timestamp_ntz")) - F.lit(lookback_s)
-    buckets = F.when(near_midnight, F.array(event_date, next_day)).otherwise(F.array(event_date))
-    out = (rows.withColumn("ts_s", ts_s)
-           .withColumn("bucket_dt", F.explode(buckets))
-           .withColumn("is_target", F.col("bucket_dt") == event_date))
+# Length of a slot. It divides a day, and no look-back may be longer.
+SLOT_SECONDS = 4 * 3600
+# What the look-back windows are partitioned by.
+LANE = ("card_num", "alone", "slot")
+
+
+def slotted(rows: DataFrame, lookback_s: int, days: DataFrame | None = None) -> DataFrame:
+    """Assign rows (``trans_date``, ``trans_id`` and ``card_num`` required) to slots that overlap
+    by the look-back.
+
+    Adds ``ts_s`` (epoch seconds), ``slot``, ``slot_dt`` (the slot's day), ``is_target`` (the
+    row's own slot) and ``alone`` (the row's id if it has no card). With ``days``
+    (``report_dt`` plus any columns to carry, such as ``report_run``) only the slots of those
+    days are built."""
+    own = F.floor(F.col("ts_s") / SLOT_SECONDS)
+    near_end = F.col("ts_s") >= (own + 1) * SLOT_SECONDS - lookback_s
+    out = (rows.withColumn("ts_s", epoch_seconds("trans_date"))
+           .withColumn("slot", F.explode(F.when(near_end, F.array(own, own + 1)).otherwise(F.array(own))))
+           .withColumn("slot_dt", F.date_from_unix_date(F.floor(F.col("slot") * SLOT_SECONDS / 86400).cast("int")))
+           .withColumn("is_target", F.col("slot") == own)
+           .withColumn("alone", F.when(F.col("card_num").isNull(), F.col("trans_id"))))
     if days is not None:
         # One row per report day: bounded by the calendar.
-        out = out.join(F.broadcast(days.withColumnRenamed("report_dt", "bucket_dt")), "bucket_dt")
+        out = out.join(F.broadcast(days.withColumnRenamed("report_dt", "slot_dt")), "slot_dt")
     return out
 
 
 def _windows():
-    part = ("card_num", "bucket_dt")
-    ordered = Window.partitionBy(*part).orderBy("ts_s", "trans_id")
+    ordered = Window.partitionBy(*LANE).orderBy("ts_s", "trans_id")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    second = Window.partitionBy(*part, "ts_s").orderBy("trans_id")
-    through_second = Window.partitionBy(*part).orderBy("ts_s").rangeBetween(Window.unboundedPreceding,
+    second = Window.partitionBy(*LANE, "ts_s").orderBy("trans_id")
+    through_second = Window.partitionBy(*LANE).orderBy("ts_s").rangeBetween(Window.unboundedPreceding,
                                                                              Window.currentRow)
     return ordered, before, upto, second, through_second
 
 
-def rule_features(bucketed: DataFrame) -> DataFrame:
-    """Rule 3 and rule 4 flags for every row of each bucket.
+def rule_features(rows: DataFrame) -> DataFrame:
+    """Rule 3 and rule 4 flags for every row of each slot.
 
-    Expects ``trans_id``, ``card_num``, ``amt``, ``oper_result``, ``ts_s``, ``bucket_dt``
-    and ``city`` (the terminal's city as of the row's time, NULL when unresolved).
+    Expects the columns of :func:`slotted` with ``amt``, ``oper_result`` and ``city`` (the terminal's city as of the row's time, NULL when unresolved).
 
     Rule 4 reads the attempts strictly before the row's second: the previous rows of the
     first row of that second. Rule 3 tracks, among successful rows with a city, the time of
@@ -62,7 +65,7 @@ def rule_features(bucketed: DataFrame) -> DataFrame:
     cities in ``[t - 3600, t]`` exactly when that time is inside the hour.
     """
     ordered, before, upto, second, through_second = _windows()
-    df = bucketed
+    df = rows
     # Rule 4: the last attempts before the row's second.
     lag_cols = []
     for k in range(1, LAGS + 1):
@@ -120,9 +123,9 @@ def multi_city_flag(lookback_s: int = MULTI_CITY_SECONDS) -> F.Column:
     return F.coalesce(n["other_ts"] >= F.col("ts_s") - F.lit(lookback_s), F.lit(False)) & F.col("card_num").isNotNull()
 
 
-def city_counts(bucketed: DataFrame, lookback_s: int = MULTI_CITY_SECONDS) -> DataFrame:
+def city_counts(rows: DataFrame, lookback_s: int = MULTI_CITY_SECONDS) -> DataFrame:
     """Exact number of distinct cities of successful rows in ``[t - lookback, t]``. Rows
     without a card belong to no card, so theirs is 0."""
-    frame = Window.partitionBy("card_num", "bucket_dt").orderBy("ts_s").rangeBetween(-lookback_s, 0)
+    frame = Window.partitionBy(*LANE).orderBy("ts_s").rangeBetween(-lookback_s, 0)
     resolved = F.when((F.col("oper_result") == SUCCESS) & F.col("card_num").isNotNull(), F.col("city"))
-    return bucketed.withColumn("city_count", F.size(F.collect_set(resolved).over(frame)).cast("int"))
+    return rows.withColumn("city_count", F.size(F.collect_set(resolved).over(frame)).cast("int"))

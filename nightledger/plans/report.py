@@ -15,6 +15,8 @@ Two readings of the tables:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from nightledger.config import (
 )
 from nightledger.functions import full_name
 from nightledger.functions.frames import small_frame
-from nightledger.operators.lookback import bucket_by_day, multi_city_flag, probing_flag, rule_features
+from nightledger.operators.lookback import LANE, multi_city_flag, probing_flag, rule_features, slotted
 from nightledger.operators.temporal import point_in_time_join
 from nightledger.plans.warehouse import Warehouse
 from nightledger.sources.pulls import ACCOUNTS, CARDS, HOLDERS
@@ -95,10 +97,22 @@ def card_chain(wh: Warehouse, replay: bool) -> DataFrame:
     return chain
 
 
+def _since(facts: DataFrame, days: DataFrame, lookback_s: int = 0) -> DataFrame:
+    """Facts from the first to the last of ``days`` and the look-back before them, as a plain
+    range that reaches the scan of the stored facts."""
+    first, last = days.agg(F.min("report_dt"), F.max("report_dt")).first()
+    if first is None:
+        return facts.limit(0)
+    start = dt.datetime.combine(first, dt.time()) - dt.timedelta(seconds=lookback_s)
+    end = dt.datetime.combine(last, dt.time()) + dt.timedelta(days=1)
+    return facts.where((F.col("trans_date") >= F.lit(str(start)).cast("timestamp_ntz"))
+                       & (F.col("trans_date") < F.lit(str(end)).cast("timestamp_ntz")))
+
+
 def enrich(wh: Warehouse, days: DataFrame, replay: bool) -> DataFrame:
     """Each successful transaction of a report day joined to the card, account and holder
     versions in force at its time (card and holder live, the account live or deleted)."""
-    targets = (wh.facts.where(F.col("oper_result") == SUCCESS)
+    targets = (_since(wh.facts, days).where(F.col("oper_result") == SUCCESS)
                .withColumn("report_dt", F.col("trans_date").cast("date"))
                # one row per report day
                .join(F.broadcast(days), "report_dt")
@@ -113,30 +127,30 @@ def enrich(wh: Warehouse, days: DataFrame, replay: bool) -> DataFrame:
         "k.passport_valid_to", "k.acc_valid_to", "k.acc_deleted_flg", "t.report_dt", "t.card_num")
 
 
-def city_resolved_facts(wh: Warehouse) -> DataFrame:
+def city_resolved(facts: DataFrame, terminal_history: DataFrame) -> DataFrame:
     """Facts with the city of their terminal as of their own time (NULL when the terminal
     has no live version then); only successful rows need one."""
-    succ = wh.facts.where(F.col("oper_result") == SUCCESS)
-    resolved = point_in_time_join(succ, wh.terminal_history, "terminal", "terminal_id", "trans_date",
+    success = F.coalesce(F.col("oper_result") == SUCCESS, F.lit(False))
+    resolved = point_in_time_join(facts.where(success), terminal_history, "terminal", "terminal_id", "trans_date",
                                   ["terminal_city"], how="left", live_only=True)
-    other = wh.facts.where(~F.coalesce(F.col("oper_result") == SUCCESS, F.lit(False))) \
-        .withColumn("terminal_city", F.lit(None).cast("string"))
+    other = facts.where(~success).withColumn("terminal_city", F.lit(None).cast("string"))
     return resolved.unionByName(other).withColumnRenamed("terminal_city", "city")
 
 
 def rule_flags(wh: Warehouse, days: DataFrame) -> DataFrame:
     """(trans_id, report_dt, multi_city, probing) for successful transactions of report days."""
-    rows = bucket_by_day(city_resolved_facts(wh), MULTI_CITY_SECONDS, days).where(_visible())
-    feats = rule_features(rows.select("trans_id", "card_num", "amt", "oper_result", "ts_s", "bucket_dt",
-                                      "is_target", "city"))
+    facts = city_resolved(_since(wh.facts, days, MULTI_CITY_SECONDS), wh.terminal_history)
+    rows = slotted(facts, MULTI_CITY_SECONDS, days).where(_visible())
+    feats = rule_features(rows.select("trans_id", "amt", "oper_result", "ts_s", "slot_dt", "is_target", "city", *LANE))
     return (feats.where(F.col("is_target") & (F.col("oper_result") == SUCCESS))
-            .select("trans_id", F.col("bucket_dt").alias("report_dt"),
+            .select("trans_id", F.col("slot_dt").alias("report_dt"),
                     multi_city_flag().alias("multi_city"), probing_flag().alias("probing")))
 
 
-def _alert(df: DataFrame, rule: int) -> DataFrame:
-    return df.select("event_dt", "passport", "fio", "phone", F.lit(rule).cast("smallint").alias("event_type"),
-                     "report_dt")
+def _alerts(rows: DataFrame, times: dict[int, F.Column]) -> DataFrame:
+    """One alert of each rule for each time that it applies to a row."""
+    kinds = F.flatten(F.array(*(F.array_repeat(F.lit(rule).cast("smallint"), n.cast("int")) for rule, n in times.items())))
+    return rows.withColumn("event_type", F.explode(kinds)).select(*REPORT_COLUMNS)
 
 
 def blacklist_matches(enriched: DataFrame, blacklist: DataFrame) -> DataFrame:
@@ -148,31 +162,55 @@ def blacklist_matches(enriched: DataFrame, blacklist: DataFrame) -> DataFrame:
     return e.join(b, cond, "left").select("e.*", F.col("b.entry_dt").alias("entry_dt"))
 
 
+def with_bad_passports(enriched: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """``enriched`` with ``bad_passport``, how often rule 1 applies: once per blacklist entry in
+    force, else once when the passport expired before the report day (a NULL validity never
+    expires). Entries are first counted per passport and day, so no row is repeated."""
+    listed = (blacklist.groupBy("passport_num", "entry_dt").agg(F.count("*").alias("n"))
+              .groupBy("passport_num").agg(F.collect_list(F.struct("entry_dt", "n")).alias("listed")))
+    in_force = F.filter("listed", lambda e: e["entry_dt"] <= F.col("report_dt"))
+    entries = F.coalesce(F.aggregate(in_force, F.lit(0).cast("long"), lambda total, e: total + e["n"]), F.lit(0))
+    expired = F.coalesce(F.col("passport_valid_to") < F.col("report_dt"), F.lit(False))
+    return (enriched.join(listed, F.col("passport") == F.col("passport_num"), "left")
+            .withColumn("bad_passport", F.greatest(entries, expired.cast("long"))).drop("passport_num", "listed"))
+
+
+def account_invalid() -> F.Column:
+    """Rule 2: the account expired before the report day or was deleted by then."""
+    return (F.coalesce(F.col("acc_valid_to") < F.col("report_dt"), F.lit(False))
+            | F.coalesce(F.col("acc_deleted_flg") == "Y", F.lit(False)))
+
+
 def bad_passport_alerts(enriched: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Rule 1: one alert per blacklist entry in force, else one when the passport expired
-    before the report day (a NULL validity never expires)."""
-    m = blacklist_matches(enriched, blacklist)
-    hit = F.col("entry_dt").isNotNull() | F.coalesce(F.col("passport_valid_to") < F.col("report_dt"), F.lit(False))
-    return _alert(m.where(hit), RULE_BAD_PASSPORT)
+    """The alerts of rule 1."""
+    return _alerts(with_bad_passports(enriched, blacklist), {RULE_BAD_PASSPORT: F.col("bad_passport")})
 
 
 def invalid_account_alerts(enriched: DataFrame) -> DataFrame:
-    """Rule 2: the account expired before the report day or was deleted by then."""
-    hit = (F.coalesce(F.col("acc_valid_to") < F.col("report_dt"), F.lit(False))
-           | (F.col("acc_deleted_flg") == "Y"))
-    return _alert(enriched.where(hit), RULE_INVALID_ACCOUNT)
+    """The alerts of rule 2."""
+    return _alerts(enriched, {RULE_INVALID_ACCOUNT: account_invalid()})
+
+
+def look_back_alerts(enriched: DataFrame, flags: DataFrame, rule: int) -> DataFrame:
+    """The alerts of rule 3 or 4."""
+    hit = "multi_city" if rule == RULE_MULTI_CITY else "probing"
+    return _alerts(enriched.join(flags.where(hit), ["trans_id", "report_dt"]), {rule: F.col(hit)})
+
+
+def rule_hits(wh: Warehouse, days: DataFrame, replay: bool) -> DataFrame:
+    """Enriched transactions of the report days with what each rule says of them:
+    ``bad_passport`` (a count), ``invalid_account``, ``multi_city`` and ``probing``."""
+    flags = rule_flags(wh, days).where("multi_city or probing")
+    return (with_bad_passports(enrich(wh, days, replay), wh.blacklist)
+            .withColumn("invalid_account", account_invalid())
+            .join(flags, ["trans_id", "report_dt"], "left").fillna(False, ["multi_city", "probing"]))
 
 
 def original_alerts(wh: Warehouse, replay: bool, days=None) -> DataFrame:
     """Original alerts (report_dt = event day) of every report day under all four rules."""
-    d = report_days(wh, replay, days)
-    enriched = enrich(wh, d, replay)
-    flags = rule_flags(wh, d)
-    flagged = enriched.join(flags, ["trans_id", "report_dt"])
-    return (bad_passport_alerts(enriched, wh.blacklist)
-            .unionByName(invalid_account_alerts(enriched))
-            .unionByName(_alert(flagged.where("multi_city"), RULE_MULTI_CITY))
-            .unionByName(_alert(flagged.where("probing"), RULE_AMOUNT_PROBING)))
+    return _alerts(rule_hits(wh, report_days(wh, replay, days), replay), {
+        RULE_BAD_PASSPORT: F.col("bad_passport"), RULE_INVALID_ACCOUNT: F.col("invalid_account"),
+        RULE_MULTI_CITY: F.col("multi_city"), RULE_AMOUNT_PROBING: F.col("probing")})
 
 
 def cumulative_report(originals: DataFrame, snapshot_days: DataFrame) -> DataFrame:

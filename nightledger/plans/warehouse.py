@@ -27,6 +27,7 @@ from nightledger.plans import facts as facts_mod
 from nightledger.plans.schedule import feed_arrivals, plan_loads, schedule_frame
 from nightledger.sources.manifest import file_manifest
 from nightledger.sources.pulls import CARDS, HOLDERS, ACCOUNTS, SourceSpec, conform_pull_rows, key_problems
+from nightledger.storage import stored
 from nightledger.tables import Tables
 
 _EPOCH = dt.datetime(1970, 1, 1)
@@ -37,19 +38,19 @@ def to_epoch(t: dt.datetime) -> int:
     return int((t - _EPOCH).total_seconds())
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Store a table that several parts of a plan read, once, in the shared checkpoint
-    folder (``spark.checkpoint.dir``), cutting its lineage. Without a checkpoint folder
-    the table stays lazy."""
-    if not df.sparkSession.sparkContext.getCheckpointDir():
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Store a table that several parts of a plan read, once, in the shared folder
+    (``spark.checkpoint.dir``). Without such a folder the table stays lazy."""
+    spark = df.sparkSession
+    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
         return df
-    return df.checkpoint(eager=True)
+    return stored(df, name)
 
 
 class Warehouse:
     """Warehouse tables over one set of input tables.
 
-    The stored tables (classified feed lines, facts, histories, terminal history) are
+    The stored tables (facts, histories, terminal history) are
     materialized once when first used, since the report, the checks and the rules all read
     them. ``until`` limits the replay to runs at or before that time (the state a nightly
     run at that time leaves behind)."""
@@ -116,14 +117,14 @@ class Warehouse:
 
     @cached_property
     def classified_lines(self) -> DataFrame:
-        return materialize(facts_mod.classify_transaction_lines(self.transaction_lines))
+        return facts_mod.classify_transaction_lines(self.transaction_lines)
 
     @cached_property
     def facts(self) -> DataFrame:
         """Transaction facts of every loaded day, with ``load_run``, the run that stored them."""
         return materialize(facts_mod.transaction_facts(self.classified_lines)
                            .join(F.broadcast(self.schedule), "file_date")
-                           .select(*facts_mod.FACT_COLUMNS, "load_run"))
+                           .select(*facts_mod.FACT_COLUMNS, "load_run"), "facts")
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -141,7 +142,7 @@ class Warehouse:
     @cached_property
     def terminal_history(self) -> DataFrame:
         return materialize(history_from_snapshots(self.terminal_snapshots, self.loaded_days, TERMINAL_KEY,
-                                                  facts_mod.TERMINAL_COLUMNS))
+                                                  facts_mod.TERMINAL_COLUMNS), "terminal-history")
 
     # ----- source tables ----------------------------------------------------------------
     def pulls(self, spec: SourceSpec) -> DataFrame:
@@ -170,7 +171,7 @@ class Warehouse:
             accepted, _ = self.pull_plan(spec)
             self._histories[key] = materialize(history_from_pulls(
                 self.staged(spec), spec.key, spec.columns, [to_epoch(t) for t in accepted],
-                None if full_at is None else to_epoch(full_at)))
+                None if full_at is None else to_epoch(full_at)), f"{spec.name}-history")
         return self._histories[key]
 
     def delta(self, spec: SourceSpec) -> DataFrame:

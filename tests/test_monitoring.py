@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions import parse_amount, parse_event_time
 from nightledger.jobs import monitoring
-from nightledger.operators.lookback import bucket_by_day, city_counts
+from nightledger.operators.lookback import slotted, city_counts
 from nightledger.tables import load_tables
 
 
@@ -28,7 +28,7 @@ def test_rows_without_a_card_share_no_cities(spark):
     rows = spark.sql("""SELECT * FROM VALUES ('1', 'c', 'A'), ('2', 'c', 'B'), ('3', NULL, 'A'), ('4', NULL, 'B')
                         AS t(trans_id, card_num, city)""").selectExpr("*", "'SUCCESS' AS oper_result",
                                                                       "TIMESTAMP_NTZ'2023-03-01 10:00:00' AS trans_date")
-    found = {r.trans_id: r.city_count for r in city_counts(bucket_by_day(rows, 3600)).where("is_target").collect()}
+    found = {r.trans_id: r.city_count for r in city_counts(slotted(rows, 3600)).where("is_target").collect()}
     assert found == {"1": 2, "2": 2, "3": 0, "4": 0}
 
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from nightledger.operators.lookback import bucket_by_day, multi_city_flag, probing_flag, rule_features
+from nightledger.operators.lookback import multi_city_flag, probing_flag, rule_features, slotted
 
 BASE = dt.datetime(2021, 3, 2, 10, 0, 0)
 SCHEMA = "trans_id string, card_num string, trans_date timestamp_ntz, amt decimal(18,2), oper_result string, city string"
@@ -16,7 +16,7 @@ SCHEMA = "trans_id string, card_num string, trans_date timestamp_ntz, amt decima
 
 def _flags(spark, rows):
     df = spark.createDataFrame(rows, SCHEMA)
-    feats = rule_features(bucket_by_day(df, 3600))
+    feats = rule_features(slotted(df, 3600))
     out = feats.where("is_target").select("trans_id", multi_city_flag().alias("r3"), probing_flag().alias("r4"))
     return {r.trans_id: (r.r3, r.r4) for r in out.collect()}
 
@@ -129,6 +129,12 @@ def test_window_forms_match_brute_force(spark):
 
 def test_no_cartesian_product_in_rule_plan(spark):
     rows = _seq([(0, 400, "REJECT", "A"), (60, 100, "SUCCESS", "B")])
-    df = rule_features(bucket_by_day(spark.createDataFrame(rows, SCHEMA), 3600))
+    df = rule_features(slotted(spark.createDataFrame(rows, SCHEMA), 3600))
     plan = df.select(F.col("trans_id"))._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_rows_without_a_card_match_nothing(spark):
+    rows = [(i, None, *rest) for i, _, *rest in _seq([(0, 400, "REJECT", "A"), (60, 300, "REJECT", "A"), (90, 250, "SUCCESS", "A"),
+                                                     (120, 200, "REJECT", "A"), (180, 100, "SUCCESS", "B")])]
+    assert _flags(spark, rows)["t004"] == (False, False)
