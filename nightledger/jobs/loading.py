@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.config import FILE_MARK_START
 from nightledger.functions.frames import small_frame
-from nightledger.jobs.common import as_date, as_datetime, warehouse
+from nightledger.jobs.common import as_date, as_datetime, last_loaded_day, warehouse
 from nightledger.plans import facts as facts_mod
 from nightledger.plans import schedule
 from nightledger.sources.manifest import file_manifest as classify_files
@@ -59,6 +59,13 @@ def load_blacklist_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse(spark, tables_dir).blacklist.select("passport_num", "entry_dt")
 
 
+def blacklist_as_of(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
+    """Passports on the blacklist on ``day`` (the last loaded day by default), with the first
+    day each was listed."""
+    wh = warehouse(spark, tables_dir)
+    return facts_mod.blacklist_as_of(wh.blacklist, as_date(day) if day is not None else last_loaded_day(wh))
+
+
 def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows read, loaded and skipped per valid feed file of a loaded day."""
     wh = warehouse(spark, tables_dir)

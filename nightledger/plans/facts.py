@@ -8,6 +8,8 @@ quarantine all reuse one partitioning.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,6 +89,34 @@ def transaction_quarantine(classified: DataFrame) -> DataFrame:
             .select("file_name", "trans_id", "trans_date", "amt", "reason", "file_date"))
 
 
+def facts_beside_stored(classified: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Facts and quarantine of a newly loaded day, given the facts ``stored`` for other days.
+
+    A transaction that is stored already keeps its earlier day. If the new line differs
+    from the stored one, it goes to quarantine as ``conflicting_id``; readers of the facts
+    leave out ids that are in quarantine for that reason (:func:`without_conflicts`), so
+    from then on neither line counts."""
+    facts = transaction_facts(classified)
+    content = F.struct(*[c for c in FACT_COLUMNS if c not in ("trans_id", "file_date")])
+    differing = (facts.select("trans_id", content.alias("new")).join(stored.select("trans_id", content.alias("old")), "trans_id")
+                 .where(~F.col("new").eqNullSafe(F.col("old"))).select("trans_id"))
+    conflicts = (classified.where("kept").join(differing, "trans_id", "left_semi")
+                 .withColumn("reason", F.lit("conflicting_id")))
+    return (facts.join(stored.select("trans_id"), "trans_id", "left_anti"),
+            transaction_quarantine(classified).unionByName(transaction_quarantine(conflicts)))
+
+
+def without_conflicts(facts: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Facts whose id never came with differing lines."""
+    return facts.join(quarantine.where("reason = 'conflicting_id'").select("trans_id"), "trans_id", "left_anti")
+
+
+def blacklist_as_of(blacklist: DataFrame, day: dt.date) -> DataFrame:
+    """Passports listed by ``day``: first day and number of entries. A listing never ends."""
+    return (blacklist.where((F.col("entry_dt") <= F.lit(day)) & F.col("passport_num").isNotNull())
+            .groupBy("passport_num").agg(F.min("entry_dt").alias("first_entry"), F.count("*").alias("entries")))
+
+
 def blacklist_daily_delta(blacklist_rows: DataFrame, manifest: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Entries of each valid blacklist workbook dated on the workbook's own day.
     Re-listed and backdated entries (and NULL dates) are dropped; identical rows stay."""

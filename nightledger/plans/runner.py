@@ -136,14 +136,14 @@ def run_night(wh: Warehouse, store: NightlyStore, run: dt.datetime, stop_after:
         days = small_frame(spark, [(day,)], "file_date date")
         lines = facts_mod.feed_rows(wh.tables.card_txns, wh.manifest, "transactions", days)
         classified = facts_mod.classify_transaction_lines(lines)
-        # Identical lines already stored with an earlier day keep that day.
-        facts = facts_mod.transaction_facts(classified)
         if store.exists("facts"):
-            other_days = store.read("facts").where(F.col("file_date") != F.lit(day)).select("trans_id")
-            facts = facts.join(other_days, "trans_id", "left_anti")
+            other_days = store.read("facts").where(F.col("file_date") != F.lit(day))
+            facts, quarantine = facts_mod.facts_beside_stored(classified, other_days)
+        else:
+            facts, quarantine = facts_mod.transaction_facts(classified), facts_mod.transaction_quarantine(classified)
+        # Quarantine first: it is compared with the stored facts of other days only, so a stopped load can be repeated.
+        (quarantine.drop("file_date").write.mode("overwrite").parquet(store.path("quarantine", f"file_date={day}")))
         facts.drop("file_date").write.mode("overwrite").parquet(store.path("facts", f"file_date={day}"))
-        (facts_mod.transaction_quarantine(classified).drop("file_date")
-         .write.mode("overwrite").parquet(store.path("quarantine", f"file_date={day}")))
         (facts_mod.blacklist_daily_delta(wh.tables.blacklist_rows, wh.manifest, days).drop("file_date")
          .write.mode("overwrite").parquet(store.path("blacklist", f"file_date={day}")))
         (facts_mod.terminal_snapshots(wh.tables.terminal_snapshots, wh.manifest, days).drop("file_date")
@@ -207,7 +207,8 @@ class StoredWarehouse(Warehouse):
 
     @property
     def facts(self) -> DataFrame:
-        return self.store.read("facts").withColumn("load_run", F.lit(None).cast("timestamp_ntz"))
+        facts = facts_mod.without_conflicts(self.store.read("facts"), self.store.read("quarantine"))
+        return facts.withColumn("load_run", F.lit(None).cast("timestamp_ntz"))
 
     @property
     def blacklist(self) -> DataFrame:
