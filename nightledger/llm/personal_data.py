@@ -7,6 +7,7 @@ identifiers. A small parser for each kind then finds the exact boundaries and va
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Callable, Iterator
 
@@ -33,11 +34,14 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
 _LOGIN = re.compile(r"://[^\s/:@\"'<>]+:[^\s/@\"'<>]+@[^\s\"'<>]+")
 _SECRET = re.compile(r"[\"']?\s?[=:]\s?[\"']?([A-Za-z0-9_+/.-]{12,})")
+_NAME = re.compile(r"[A-Za-z_]*")
 _ACCESS_KEY = re.compile(r"[0-9A-Z]{16}(?![0-9A-Za-z])")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])")
 
+# Names of credentials, recognised in any mixture of upper and lower case.
+_CUES = ("password", "passwd", "secret", "token", "api_key")
 _ANCHORS = {"@": "email", "+": "phone", "://": "address", "AKIA": "key", "IBAN": "iban",
-            "password": "secret", "passwd": "secret", "secret": "secret", "token": "secret", "api_key": "secret",
+            **{"".join(letters): "secret" for cue in _CUES for letters in itertools.product(*zip(cue, cue.upper(), strict=True))},
             **dict.fromkeys("0123456789", "digit")}
 
 Found = tuple[int, int, bool]  # start, end, valid
@@ -87,7 +91,7 @@ def _key(text: str, at: int, floor: int) -> Found | None:
 
 
 def _secret(text: str, at: int, floor: int) -> Found | None:
-    match = _SECRET.match(text, re.compile(r"[a-z_]*").match(text, at).end())
+    match = _SECRET.match(text, _NAME.match(text, at).end())
     return (*match.span(1), any(c.isdigit() for c in match.group(1))) if match else None
 
 

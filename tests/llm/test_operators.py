@@ -108,6 +108,14 @@ def test_personal_data_equals_patterns(spark):
     assert [r[0] for r in clean] == ["write to <EMAIL> or <IP>, password=<ACCOUNT>", None]
 
 
+def test_credentials_are_redacted_in_any_letter_case(spark):
+    # Invented credentials.
+    names = ["token", "TOKEN", "API_KEY", "Password", "accessToken", "SECRET_VALUE", "Passwd", "Api_Key", "tokenValue"]
+    texts = [f'{name}{sign}"abc123def456ghi"' for name in names for sign in ("=", ": ", " = ")]
+    clean = spark.createDataFrame([(t,) for t in texts], "text string").select("text", redacted("text").alias("clean")).collect()
+    assert {r.text: r.clean for r in clean} == {t: t.replace("abc123def456ghi", "<ACCOUNT>") for t in texts}
+
+
 def test_vectors(spark):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, [0.0, 1.0]), (4, None), (5, [0.0, 0.0]), (6, [float("nan"), 1.0]), (7, [1.0, None]),
             (8, [1.0, 0.0]), (9, [1.0]), (10, []), (11, [1e30, 3e29])]
