@@ -20,6 +20,8 @@ from nightledger.llm.tables import keep, sent_if_small, table
 WINDOW = 13
 # Terms looked up for each window, rarest first.
 LISTS = 2
+# Terms looked up for each item at least, as far as it has words.
+ITEM_LISTS = 4
 # Share of a text's words inside benchmark passages from which it counts as contaminated: one in this many.
 ONE_IN = 20
 # Rare terms of a passage that stand in order, but up to this many words off, make a near match.
@@ -39,14 +41,17 @@ def _only(tokens: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _rare_terms(items: DataFrame, frequency: DataFrame) -> DataFrame:
-    """``item_id, place, term`` of the rarest terms of each window."""
+    """``item_id, place, term`` of the rarest terms of each window, and of more of an item's
+    rarest where its windows give fewer than four."""
     placed = (items.select("item_id", "n", F.posexplode("words").alias("place", "term"))
               .join(frequency, "term", "left").withColumn("frequency", F.coalesce("frequency", F.lit(0))))
     windows = placed.select("item_id", "place", "term", "frequency", F.explode(
         F.sequence(F.greatest(F.lit(0), F.col("place") - WINDOW + 1),
                    F.least(F.col("place"), F.greatest(F.lit(0), F.col("n") - WINDOW)))).alias("start"))
     rank = F.row_number().over(Window.partitionBy("item_id", "start").orderBy("frequency", "term", "place"))
-    return windows.withColumn("rank", rank).filter(F.col("rank") <= LISTS).select("item_id", "place", "term").distinct()
+    places = windows.withColumn("rank", rank).groupBy("item_id", "place", "term", "frequency").agg((F.min("rank") <= LISTS).alias("chosen"))
+    order = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("chosen"), "frequency", "term", "place"))
+    return places.withColumn("order", order).filter(F.col("chosen") | (F.col("order") <= ITEM_LISTS)).select("item_id", "place", "term")
 
 
 def passage_matches(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -55,7 +60,7 @@ def passage_matches(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataF
     Returns the exact matches as ``doc_id, item_id, position`` (one row for each document
     word inside a window of 13 item words, or inside a whole item if that is shorter), and
     the near matches as ``doc_id, item_id``: most of the item's rare terms, in order, but
-    some up to ten words off. Texts that are NULL or hold no words match nothing. Repeated
+    some up to ten words off. Of items of up to three words, all have to be there. Texts that are NULL or hold no words match nothing. Repeated
     items count once; an item_id with several texts matches where any of them does.
     """
     tokens = docs.select("doc_id", F.posexplode(words(F.col("text"))).alias("position", "term"))
@@ -96,10 +101,12 @@ def _compared(docs: DataFrame, meeting: DataFrame) -> DataFrame:
 
 
 def _near(met: DataFrame, rare: DataFrame) -> DataFrame:
-    needed = rare.groupBy("item_id").agg(F.count("*").alias("needed")).filter("needed >= 4")
+    needed = rare.groupBy("item_id").agg(F.count("*").alias("needed"))
+    # A term that an item repeats has to be there as often: one word of a document fills one place.
+    found = F.least(F.count_distinct("place"), F.size(F.collect_set(F.col("shift") + F.col("place"))))
     band = F.explode(F.array(F.floor(F.col("shift") / (2 * SLACK)), F.floor((F.col("shift") + SLACK) / (2 * SLACK)) + 0.5))
-    return (met.select("doc_id", "item_id", "place", band.alias("band")).groupBy("doc_id", "item_id", "band")
-            .agg(F.count_distinct("place").alias("found")).join(needed, "item_id").filter("4 * found >= 3 * needed")
+    return (met.select("doc_id", "item_id", "place", "shift", band.alias("band")).groupBy("doc_id", "item_id", "band")
+            .agg(found.alias("found")).join(needed, "item_id").filter("4 * found >= 3 * needed")
             .select("doc_id", "item_id").distinct())
 
 

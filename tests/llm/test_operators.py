@@ -93,6 +93,14 @@ def test_benchmark_passages(docs, spark):
     assert found[9].n_hit == 20 and found[1].n_words == 0 and not found[1].contaminated and not found[8].contaminated
 
 
+def test_short_benchmark_items_match_nearly(spark):
+    items = {1: prose(21, 3), 2: prose(22, 10), 3: prose(23, 14), 4: prose(24, 16), 5: "ha ha ha"}
+    texts = {i: " ".join([prose(i, 40), *t.split()[:2], "inserted", *t.split()[2:], prose(i + 9, 40)]) for i, t in items.items()}
+    docs = spark.createDataFrame([*texts.items(), (6, "ha " + prose(6, 40))], "doc_id long, text string")
+    found = {r.doc_id: (r.n_hit, r.n_near_items) for r in contamination(docs, spark.createDataFrame([*items.items()], "item_id long, text string")).collect()}
+    assert found == {i: (14 if i == 4 else 0, 0 if i == 4 else 1) for i in items} | {6: (0, 0)}
+
+
 def test_personal_data_equals_patterns(spark):
     draw = random.Random(2)
     lines = ["".join(draw.choice("aB1234567890.@+-( ) é") for _ in range(draw.randint(0, 60))) for _ in range(3000)] + [None, "9" * 6000]
