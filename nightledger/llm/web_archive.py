@@ -71,14 +71,17 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
 
 def _records(stream: bytes) -> Iterator[bytes]:
-    """The records of a gzip stream, inflated piece by piece."""
+    """The records of an archive of one or more gzip members, inflated piece by piece."""
     held, inflate, at = bytearray(), zlib.decompressobj(31), 0
-    while at < len(stream) or inflate.unconsumed_tail:
+    while at < len(stream):
         if inflate.eof:
-            at -= len(inflate.unused_data)
+            if not stream[at]:  # Zeros may pad the end of a member.
+                at += 1
+                continue
             inflate = zlib.decompressobj(31)
-        held += inflate.decompress(stream[at:at + (1 << 16)])
-        at += 1 << 16
+        piece = stream[at:at + (1 << 16)]
+        held += inflate.decompress(piece)
+        at += len(piece) - len(inflate.unused_data)
         start = 0
         while (head := held.find(b"\r\n\r\n", start)) >= 0:
             stop = head + 8 + int(_fields(held[start:head])["content-length"])
@@ -87,7 +90,6 @@ def _records(stream: bytes) -> Iterator[bytes]:
             yield bytes(held[start:stop])
             start = stop
         del held[:start]
-        at = min(at, len(stream))
 
 
 def _fields(head: bytes) -> dict[str, str]:

@@ -1,5 +1,6 @@
 """The corpus operators against plain versions of themselves, on small texts made up for the tests."""
 
+import gzip
 import random
 import re
 
@@ -140,6 +141,21 @@ def test_archives_round_trip(spark, tmp_path):
     assert found == {f"<urn:page:{i}>": ("revisit", "") if i in (3, 4) else ("response", h or "") for i, h in pages.items()}
 
 
+def test_archives_of_several_members_keep_every_record(spark, tmp_path):
+    # Made-up pages; the second archive is longer than one piece read.
+    draw = random.Random(8)
+    archives = {"small": ["a", "b", "c"], "large": [draw.randbytes(n).hex() for n in (50000, 40000, 10, 20)]}
+    (tmp_path / "raw").mkdir()
+    for name, pages in archives.items():
+        blocks = [f"HTTP/1.1 200 OK\r\n\r\n{page}" for page in pages]
+        members = [gzip.compress(f"WARC/1.0\r\nWARC-Record-ID: <urn:page:{k}>\r\nContent-Length: {len(b)}\r\n\r\n{b}\r\n\r\n".encode())
+                   for k, b in enumerate(blocks)]
+        (tmp_path / "raw" / f"{name}.warc.gz").write_bytes(members[0] + bytes(5) + b"".join(members[1:]) + bytes(9))
+    normalise_archives(spark, str(tmp_path / "raw"), str(tmp_path / "normal"))
+    found = {(r.archive, r.fields["warc-record-id"]): bytes(r.payload).decode() for r in read_archives(spark, str(tmp_path / "normal")).collect()}
+    assert found == {(name, f"<urn:page:{k}>"): page for name, pages in archives.items() for k, page in enumerate(pages)}
+
+
 def test_language_model_base_scores(docs, texts):
     scores = {r.doc_id: r for r in language_model_scores(docs, docs.doc_id != 11).collect()}
     words = {i: (t or "").encode().lower().split() + [None] for i, t in texts.items()}
