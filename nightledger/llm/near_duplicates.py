@@ -109,7 +109,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ``component_id`` is the smallest doc_id reachable over links, ``kept`` marks that
     document itself. Documents without words (NULL, empty or white space only) have no
     shingles and stay alone. Repeated rows get the same answer each; a doc_id that occurs
-    with several texts joins the groups of all of them. Columns other than ``doc_id`` and
+    with several texts joins the groups of all of them. Rows without a doc_id stay alone
+    and are kept; their ``component_id`` is NULL. Columns other than ``doc_id`` and
     ``text`` are not read.
 
     Documents with equal sets are first reduced to one representative. In
@@ -121,17 +122,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     signed = keep(docs.mapInArrow(_signatures, "doc_id bigint, n_shingles bigint, content binary, "
                                                "bands array<bigint>"), "signatures")
-    unique = keep(signed.filter("n_shingles > 0").groupBy("content")
+    named = signed.filter("n_shingles > 0 and doc_id is not null")
+    unique = keep(named.groupBy("content")
                   .agg(F.min(F.struct("doc_id", "bands")).alias("first"))
                   .select("content", "first.*"), "representatives")
     links = _links(docs, unique)
-    same_set = (signed.filter("n_shingles > 0").select("doc_id", "content")
+    same_set = (named.select("doc_id", "content")
                 .join(unique.select("content", F.col("doc_id").alias("first")), "content"))
     links = links.unionByName(same_set.select(F.col("doc_id").alias("src"), F.col("first").alias("dst")))
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     component = F.coalesce("component", "doc_id")
     return (signed.join(groups, "doc_id", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")))
+            .select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")))
 
 
 def _links(docs: DataFrame, unique: DataFrame) -> DataFrame:

@@ -54,6 +54,13 @@ def test_near_duplicates(docs, texts):
     assert found[0][0] == 116 and found[1][0] == found[7][0] == 0 and found[5][0] == 1 and not found[3][2]
 
 
+def test_near_duplicates_without_an_id_stay_alone(spark, texts):
+    rows = [(i, texts[0]) for i in (None, 7, 8, None, 9)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in found if r.doc_id) == [(7, 7, True), (8, 7, False), (9, 7, False)]
+    assert [(r.component_id, r.kept) for r in found if r.doc_id is None] == [(None, True)] * 2
+
+
 def test_empty_tables_give_empty_results(docs, spark):
     none = docs.limit(0)
     assert near_duplicate_groups(none).count() == mix_sources(none).count() == 0
