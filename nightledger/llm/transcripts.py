@@ -63,12 +63,12 @@ def _signs_of(texts: pa.Array) -> pa.Array:
 
 def fit_transcript_model(transcripts: DataFrame) -> TranscriptModel:
     """Learn from ``transcripts(text, states)``, where ``states`` holds a state for each line:
-    twice the role's place in ROLES, and one more if the line opens a turn. Every line
-    counts; one is added to each count. Rows with a NULL, or with as many states as lines
-    do not have, are left out."""
+    twice the role's place in ROLES, and one more if the line opens a turn. Every line with
+    a state counts, unless the line before it has none; one is added to each count. Rows
+    with a NULL, or with as many states as lines do not have, are left out."""
     known = transcripts.filter("text is not null and states is not null").select("states", _signs_of("text").alias("signs"))
     steps = known.filter("size(states) = size(signs)").select(F.explode(F.arrays_zip(
-        F.concat(F.array(F.lit(STATES)), F.slice("states", F.lit(1), F.size("states") - 1)).alias("before"), "states", "signs")).alias("s"))
+        F.concat(F.array(F.lit(STATES)), F.slice("states", F.lit(1), F.size("states") - 1)).alias("before"), "states", "signs")).alias("s")).filter("s.before is not null and s.states is not null")
     counts = steps.groupBy(F.col("s")["before"].alias("before"), F.col("s")["states"].alias("state"), F.col("s")["signs"].alias("sign")).count()
     moves, signs = np.ones((STATES + 1, STATES)), np.full((STATES, SIGNS), 0.1)
     for before, state, sign, n in counts.collect():
@@ -125,10 +125,11 @@ def rendered(turns: Column | str) -> Column:
 
 def states_of_turns(turns: DataFrame) -> DataFrame:
     """``transcript, text, states`` from labelled turns ``(transcript, turn, role, text)``, whose
-    texts still carry their markers: what ``fit_transcript_model`` learns from."""
+    texts still carry their markers: what ``fit_transcript_model`` learns from. Lines of a
+    turn whose role is NULL or not in ROLES have the state NULL."""
     lines = F.size(F.split("text", "\n"))
-    state = 2 * (F.array_position(F.array(*map(F.lit, ROLES)), F.col("role")) - 1)
+    state = 2 * (F.nullif(F.array_position(F.array(*map(F.lit, ROLES)), F.col("role")), F.lit(0)) - 1)
     states = F.concat(F.array(state + 1), F.array_repeat(state, lines - 1)).cast("array<int>")
-    said = turns.filter(F.col("role").isin(*ROLES) & F.col("text").isNotNull()).select("transcript", F.struct("turn", "text", states.alias("states")).alias("t"))
+    said = turns.filter(F.col("text").isNotNull()).select("transcript", F.struct("turn", "text", states.alias("states")).alias("t"))
     said = said.groupBy("transcript").agg(F.sort_array(F.collect_list("t")).alias("t"))
     return said.select("transcript", F.array_join("t.text", "\n").alias("text"), F.flatten("t.states").alias("states"))
