@@ -83,14 +83,15 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(start, stop - start)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, starts: np.ndarray, gaps: np.ndarray = _GAPS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, A-Z taken as a-z, and where each text's words start.
 
-    A word is a run of bytes without white space; it never reaches into the next text.
+    A word is a run of bytes other than ``gaps`` (white space unless given); it never reaches
+    into the next text.
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
-    inside = ~_GAPS[data]
+    inside = ~gaps[data]
     edges = np.zeros(len(data) + 1, bool)
     edges[starts] = True
     before = np.empty(len(data), bool)
