@@ -22,7 +22,8 @@ from nightledger.llm.textbytes import text_blocks, text_bytes
 ship_by_value(__name__)
 
 # Words whose ids a worker process remembers; when there are more, it starts afresh.
-WORDS_HELD = 800_000
+WORDS_HELD = 500_000
+LINES_AT_ONCE = 10_000
 
 _LETTER, _DIGIT, _MARK, _QUOTE, _SPACE, _BREAK = range(1, 7)
 
@@ -89,13 +90,14 @@ class TextEncoder:
                 solid = not (text[0].isspace() or text[-1].isspace())
             (lines if solid else others).append(word)
         self.held.update(zip(others, self._plain([w.decode() for w in others]), strict=True))
-        if lines:
-            ids = np.frombuffer(self._plain([b"\n".join(lines).decode()])[0], np.uint32)
+        for start in range(0, len(lines), LINES_AT_ONCE):
+            some = lines[start:start + LINES_AT_ONCE]
+            ids = np.frombuffer(self._plain([b"\n".join(some).decode()])[0], np.uint32)
             ends = np.cumsum(self.lengths[ids])
-            stops = np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines)) + 1) - 1
+            stops = np.cumsum(np.fromiter(map(len, some), np.int64, len(some)) + 1) - 1
             last = np.searchsorted(ends, stops, "right").tolist()
             first, raw = 0, ids.tobytes()
-            for word, stop in zip(lines, last, strict=True):
+            for word, stop in zip(some, last, strict=True):
                 self.held[word] = raw[4 * first:4 * stop]
                 first = stop + 1
 
@@ -150,7 +152,7 @@ def _remembered(settings: str) -> dict[bytes, bytes]:
 def _encoder(settings: str, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(settings, _remembered(settings))
-        for batch in text_blocks(batches, limit=1 << 22):
+        for batch in text_blocks(batches, limit=1 << 20):
             ids, starts = encoder.encode(batch.column("text"))
             ids = np.insert(ids, starts[1:], end)
             sizes = 4 * np.concatenate(([0], np.cumsum(np.diff(starts) + 1)))
