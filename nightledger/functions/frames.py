@@ -1,32 +1,21 @@
 """Small literal tables (days, runs, the file listing) built inside the JVM.
 
-Built from literals with ``inline``, they plan as local relations and never start
-Python workers, unlike DataFrames created from Python lists."""
+Handed over as one Arrow table, they plan as local relations and never start Python workers,
+unlike DataFrames created from Python lists."""
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 
-def _literal(value, data_type) -> F.Column:
-    if value is None:
-        return F.lit(None).cast(data_type)
-    if isinstance(value, dt.datetime):
-        return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast(data_type)
-    if isinstance(value, dt.date):
-        return F.lit(value.isoformat()).cast(data_type)
-    return F.lit(value).cast(data_type)
-
-
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema) -> DataFrame:
     """A DataFrame of a few literal rows with the given schema (DDL string or StructType)."""
     st = schema if isinstance(schema, StructType) else _parse_datatype_string(schema)
-    if not rows:
-        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in st.fields])
-    structs = [F.struct(*[_literal(v, f.dataType).alias(f.name) for v, f in zip(r, st.fields)]) for r in rows]
-    return spark.range(1).select(F.inline(F.array(*structs)))
+    arrow = to_arrow_schema(st)
+    columns = [pa.array([row[k] for row in rows], field.type) for k, field in enumerate(arrow)]
+    return spark.createDataFrame(pa.Table.from_arrays(columns, schema=arrow), st)

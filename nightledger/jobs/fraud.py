@@ -11,6 +11,7 @@ from nightledger.operators.lookback import LANE, city_counts, rule_features, slo
 from nightledger.operators.temporal import point_in_time_join
 from nightledger.plans import report as rep
 from nightledger.plans.checks import report_containment
+from nightledger.storage import DayPartitions, new_work_dir
 
 
 def _day(wh, day):
@@ -20,13 +21,13 @@ def _day(wh, day):
 def enrich_transactions(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
     """Successful transactions of ``day`` with the card, account and holder in force."""
     wh = warehouse(spark, tables_dir)
-    d = rep.report_days(wh, replay=False, days=[_day(wh, day)])
+    d = rep.given_days(wh, [_day(wh, day)])
     return rep.enrich(wh, d, replay=False).select(*rep.ENRICHED_COLUMNS)
 
 
 def _rule(spark, tables_dir, day, which: int) -> DataFrame:
     wh = warehouse(spark, tables_dir)
-    d = rep.report_days(wh, replay=False, days=[_day(wh, day)])
+    d = rep.given_days(wh, [_day(wh, day)])
     enriched = rep.enrich(wh, d, replay=False)
     if which == 1:
         return rep.bad_passport_alerts(enriched, wh.blacklist)
@@ -65,27 +66,38 @@ def report_carry_forward(spark: SparkSession, tables_dir: str, day=None) -> Data
     return rep.original_alerts(wh, replay=False, days=earlier).withColumn("report_dt", F.lit(d))
 
 
-def fraud_report_for_day(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
-    """The cumulative report snapshot of ``day``: its alerts plus every earlier one."""
+def _stored_report(spark: SparkSession, report: DataFrame, days: list, store: str | None) -> DataFrame:
+    """Write the report partitions of ``days`` as a unit and return them as stored."""
+    held = DayPartitions(spark, store or new_work_dir(spark, "report"), "report_dt")
+    held.replace(report, days)
+    return held.read(report.schema).where(F.col("report_dt").isin(*map(F.lit, days)))
+
+
+def fraud_report_for_day(spark: SparkSession, tables_dir: str, day=None, store: str | None = None) -> DataFrame:
+    """The cumulative report snapshot of ``day``: its alerts plus every earlier one. It replaces the
+    day's partition in the report folder ``store`` (a fresh one if not given)."""
     wh = warehouse(spark, tables_dir)
     d = _day(wh, day)
     days = [x for x in wh.loaded_days if x <= d]
-    return rep.original_alerts(wh, replay=False, days=days).withColumn("report_dt", F.lit(d))
+    report = rep.original_alerts(wh, replay=False, days=days).withColumn("report_dt", F.lit(d))
+    return _stored_report(spark, report, [d], store)
 
 
-def fraud_report_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report snapshots of every loaded day in one pass on the final tables."""
+def fraud_report_backfill(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Report snapshots of every loaded day in one pass on the final tables, each replacing its
+    day's partition in the report folder ``store`` (a fresh one if not given)."""
     wh = warehouse(spark, tables_dir)
     originals = rep.original_alerts(wh, replay=False)
-    return rep.cumulative_report(originals, rep.report_days(wh, replay=False))
+    return _stored_report(spark, rep.cumulative_report(originals, rep.report_days(wh, replay=False)), wh.loaded_days, store)
 
 
-def replay_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replay_all_runs(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """The stored report after every nightly run: each day reported on the tables as they
-    stood after the run that loaded it."""
+    stood after the run that loaded it, written as that day's partition in the report folder
+    ``store`` (a fresh one if not given)."""
     wh = warehouse(spark, tables_dir)
     originals = rep.original_alerts(wh, replay=True)
-    return rep.cumulative_report(originals, rep.report_days(wh, replay=True))
+    return _stored_report(spark, rep.cumulative_report(originals, rep.report_days(wh, replay=True)), wh.loaded_days, store)
 
 
 def _run_with_loads(wh, as_of):
@@ -99,7 +111,6 @@ def _stored_night(spark, tables_dir, as_of, stop_after=None):
     """Bootstrap a store with the state before ``as_of``, then run the night at ``as_of``
     (stopping it once at ``stop_after`` and restarting it when given)."""
     from nightledger.plans.runner import NightlyStore, StoppedRun, bootstrap_store, run_night
-    from nightledger.storage import new_work_dir
 
     run = _run_with_loads(warehouse(spark, tables_dir), as_of)
     store = NightlyStore(spark, new_work_dir(spark, "nightly-store"))
@@ -144,7 +155,7 @@ def point_in_time_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def blacklist_lookup(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
     """Blacklist entries in force on ``day`` for each enriched transaction of that day."""
     wh = warehouse(spark, tables_dir)
-    d = rep.report_days(wh, replay=False, days=[_day(wh, day)])
+    d = rep.given_days(wh, [_day(wh, day)])
     return rep.blacklist_matches(rep.enrich(wh, d, replay=False), wh.blacklist).select("trans_id", "passport",
                                                                                         "entry_dt")
 
@@ -221,8 +232,7 @@ def orphan_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_containment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checks on the stored report: each snapshot holds the previous one and no future rows."""
-    # The report feeds three branches of the check; store it once in the checkpoint folder.
-    return report_containment(replay_all_runs(spark, tables_dir).checkpoint())
+    return report_containment(replay_all_runs(spark, tables_dir))
 
 
 def report_snapshot_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:

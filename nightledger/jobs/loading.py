@@ -11,6 +11,7 @@ from nightledger.jobs.common import as_date, as_datetime, last_loaded_day, wareh
 from nightledger.plans import facts as facts_mod
 from nightledger.plans import schedule
 from nightledger.sources.manifest import file_manifest as classify_files
+from nightledger.storage import DayPartitions, new_work_dir
 from nightledger.tables import load_tables
 
 
@@ -43,9 +44,18 @@ def transaction_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse(spark, tables_dir).quarantine.select("file_name", "trans_id", "trans_date", "amt", "reason")
 
 
-def load_transaction_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed, deduplicated transaction facts of every loaded day."""
-    return warehouse(spark, tables_dir).facts.select(*facts_mod.FACT_COLUMNS)
+def _stored_days(spark: SparkSession, rows: DataFrame, days: list, store: str | None) -> DataFrame:
+    held = DayPartitions(spark, store or new_work_dir(spark, "facts"), "file_date")
+    held.replace(rows, days)
+    return held.read(rows.schema)
+
+
+def load_transaction_facts(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Typed, deduplicated transaction facts of every loaded day, stored by file day in the folder
+    ``store`` (a fresh one if not given). Loading a day again replaces it."""
+    wh = warehouse(spark, tables_dir)
+    facts = facts_mod.transaction_facts(wh.classified_lines).select(*facts_mod.FACT_COLUMNS)
+    return _stored_days(spark, facts, wh.loaded_days, store)
 
 
 def blacklist_daily_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,9 +64,11 @@ def blacklist_daily_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts_mod.blacklist_daily_delta(t.blacklist_rows, classify_files(t.feed_files))
 
 
-def load_blacklist_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Blacklist entries of loaded days, dated on their workbook's day."""
-    return warehouse(spark, tables_dir).blacklist.select("passport_num", "entry_dt")
+def load_blacklist_facts(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Blacklist entries of loaded days, dated on their workbook's day, stored by that day as
+    :func:`load_transaction_facts` does."""
+    wh = warehouse(spark, tables_dir)
+    return _stored_days(spark, wh.blacklist, wh.loaded_days, store).select("passport_num", "entry_dt")
 
 
 def blacklist_as_of(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:

@@ -84,10 +84,10 @@ def rule_features(rows: DataFrame) -> DataFrame:
     df = df.withColumn("_change_ts", F.when(F.col("_rcity").isNotNull() & (F.col("_last_city") != F.col("_rcity")),
                                             F.col("_last_ts")))
     df = df.withColumn("_other_city_ts", F.last("_change_ts", ignorenulls=True).over(upto))
-    df = df.withColumn("_newest", F.last(F.when(F.col("_rcity").isNotNull(),
-                                                F.struct(F.col("_rcity").alias("city"),
-                                                         F.col("_other_city_ts").alias("other_ts"))),
-                                         ignorenulls=True).over(through_second))
+    # The latest row by second and id, whatever order rows of one second are read in.
+    df = df.withColumn("_newest", F.max(F.when(F.col("_rcity").isNotNull(),
+                                               F.struct("ts_s", "trans_id", F.col("_other_city_ts").alias("other_ts"))))
+                       .over(through_second))
     return df
 
 

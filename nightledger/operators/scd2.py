@@ -21,107 +21,66 @@ computed on the tables as they stood when that day was reported, in one pass.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nightledger._workers import ship_by_value
-from nightledger.functions import epoch_seconds, from_epoch_seconds, minus_one_second, open_end
+from nightledger.functions import epoch_seconds, from_epoch_seconds, minus_one_second, null_safe_equal, open_end
 from nightledger.functions.frames import small_frame
 
-ship_by_value(__name__)
-
 HISTORY_META = ("effective_from", "effective_to", "deleted_flg")
 
 
-def _none(x):
-    if x is None or x is pd.NaT:
-        return None
-    if isinstance(x, float) and math.isnan(x):
-        return None
-    return x
-
-
-def _fold_key(rows: list, n_values: int, pull_secs: Sequence[int]) -> list:
-    """Apply one key's staged events, pull by pull, and return its version segments.
-
-    ``rows`` are (values..., idx, in_delta, start_s, gap_from, gap_to) tuples in pull
-    order: the key's delta rows and the gaps in its presence (pulls ``gap_from`` to
-    ``gap_to`` - 1 are those where the key was missing)."""
-    versions: list = []   # [values, start, deleted_flg, inserted pull]
-    alive: list = []      # indexes of versions in the current timeline
-    seg: dict = {}        # version index -> [effective_to seconds or None, sys_from pull]
-    out: list = []
-
-    def emit(j, end, sys_from, sys_to):
-        vals, start, deleted, ins = versions[j]
-        out.append((*vals, start, end, deleted, pull_secs[ins], pull_secs[sys_from],
-                    None if sys_to is None else pull_secs[sys_to]))
-
-    def open_version():
-        if not alive:
-            return None
-        return versions[max(alive, key=lambda j: (versions[j][1], versions[j][3]))]
-
-    def insert(vals, start, deleted, pull):
-        versions.append([vals, start, deleted, pull])
-        new = len(versions) - 1
-        # Of two versions with the same start, the later read's stays.
-        for j in [j for j in alive if versions[j][1] == start]:
-            alive.remove(j)
-            end, sys_from = seg.pop(j)
-            emit(j, end, sys_from, pull)
-        alive.append(new)
-        order = sorted(alive, key=lambda j: versions[j][1])
-        for pos, j in enumerate(order):
-            end = versions[order[pos + 1]][1] - 1 if pos + 1 < len(order) else None
-            if j not in seg:
-                seg[j] = [end, pull]
-            elif seg[j][0] != end:
-                old_end, sys_from = seg[j]
-                emit(j, old_end, sys_from, pull)
-                seg[j] = [end, pull]
-
-    for r in rows:
-        vals = tuple(_none(v) for v in r[:n_values])
-        pull, in_delta, start, gap_from, gap_to = r[n_values:]
-        pull = int(pull)
-        if in_delta and _none(start) is not None:
-            cur = open_version()
-            if cur is None or cur[2] == "Y" or cur[0] != vals:
-                insert(vals, int(start), "N", pull)
-        if _none(gap_from) is not None:
-            for g in range(int(gap_from), int(gap_to)):
-                cur = open_version()
-                if cur is None or cur[2] == "Y":
-                    break
-                insert(cur[0], pull_secs[g], "Y", g)
-    for j, (end, sys_from) in seg.items():
-        emit(j, end, sys_from, None)
-    return out
-
-
-def _fold_partition(batches, n_values: int, pull_secs: Sequence[int], names: Sequence[str]):
-    """Fold every key of a partition sorted by (key, pull); a key may span Arrow batches."""
-    key_rows: list = []
-    current = object()
-    for pdf in batches:
-        out: list = []
-        cols = [pdf[c].tolist() for c in pdf.columns]
-        for r in zip(*cols):
-            if r[0] != current and key_rows:
-                out.extend(_fold_key(key_rows, n_values, pull_secs))
-                key_rows = []
-            current = r[0]
-            key_rows.append(r)
-        if out:
-            yield pd.DataFrame(out, columns=names)
-    if key_rows:
-        yield pd.DataFrame(_fold_key(key_rows, n_values, pull_secs), columns=names)
+def _versions(events: Column, values: T.StructType) -> Column:
+    """Every version that one key's events insert, in order of insertion.
+
+    Folds the sorted events over the key's open version. A row (``gone`` false) that differs
+    from it, or finds none alive, inserts a version from its change time; a read without the
+    key inserts a delete marker while a live version is open. The open version is the one that
+    starts last, of equal starts the one inserted last."""
+    kind = f"array<struct<v:{values.simpleString()},start_s:bigint,deleted:boolean,idx:int>>"
+    nothing = F.struct(F.lit(None).cast(values).alias("v"), F.lit(None).cast("bigint").alias("start_s"),
+                       F.lit(True).alias("deleted"), F.array().cast(kind).alias("versions"))
+
+    def apply(state: Column, event: Column) -> Column:
+        inserts = F.when(event["gone"], ~state["deleted"]).otherwise(state["deleted"] | ~state["v"].eqNullSafe(event["v"]))
+        values_now = F.when(event["gone"], state["v"]).otherwise(event["v"])
+        version = F.struct(values_now.alias("v"), event["start_s"].alias("start_s"), event["gone"].alias("deleted"),
+                           event["idx"].alias("idx"))
+        opens = state["start_s"].isNull() | (event["start_s"] >= state["start_s"])
+        return F.when(inserts, F.struct(
+            F.when(opens, values_now).otherwise(state["v"]).alias("v"),
+            F.when(opens, event["start_s"]).otherwise(state["start_s"]).alias("start_s"),
+            F.when(opens, event["gone"]).otherwise(state["deleted"]).alias("deleted"),
+            F.concat(state["versions"], F.array(version)).alias("versions"))).otherwise(state)
+
+    return F.aggregate(events, nothing, apply, lambda state: state["versions"])
+
+
+def _segments(version: Column, place: Column, versions: Column) -> Column:
+    """The interval ends under which a version was stored, each with the reads from and up to
+    which it was: a later read's version closes those that start before it, and replaces one
+    that starts with it."""
+    kind = "array<struct<end_s:bigint,since:int,until:int>>"
+    earlier = F.transform(F.filter(F.slice(versions, F.lit(1), place), lambda x: x["start_s"] > version["start_s"]), lambda x: x["start_s"] - 1)
+    first = F.struct(F.array_min(earlier).alias("end_s"), version["idx"].alias("since"), F.lit(True).alias("stored"),
+                     F.array().cast(kind).alias("done"))
+
+    def apply(state: Column, later: Column) -> Column:
+        replaced = later["start_s"] == version["start_s"]
+        closes = (later["start_s"] > version["start_s"]) & F.coalesce(later["start_s"] <= state["end_s"], F.lit(True))
+        done = F.struct(state["end_s"], state["since"], later["idx"].alias("until"))
+        return F.when(state["stored"] & (replaced | closes), F.struct(
+            F.when(replaced, state["end_s"]).otherwise(later["start_s"] - 1).alias("end_s"), later["idx"].alias("since"),
+            (~replaced).alias("stored"), F.concat(state["done"], F.array(done)).alias("done"))).otherwise(state)
+
+    def finish(state: Column) -> Column:
+        last = F.struct(state["end_s"], state["since"], F.lit(None).cast("int").alias("until"))
+        return F.when(state["stored"], F.concat(state["done"], F.array(last))).otherwise(state["done"])
+
+    return F.aggregate(F.slice(versions, place + 2, F.size(versions)), first, apply, finish)
 
 
 def pull_marks(staged: DataFrame, pull_secs: Sequence[int], full_at_secs: int | None = None) -> DataFrame:
@@ -166,49 +125,50 @@ def history_from_pulls(staged: DataFrame, key: str, columns: Sequence[str],
     ``inserted_at`` (the pull that created the version) and ``sys_from``/``sys_to``.
     """
     n = len(pull_secs)
-    marks = pull_marks(staged, pull_secs, full_at_secs)
-    rows = staged_rows(staged, marks)
-    w = Window.partitionBy(key).orderBy("idx")
-    nxt = F.lead("idx").over(w)
-    rows = rows.withColumn("next_idx", nxt)
-    gap = (F.col("idx") < n - 1) & (F.col("next_idx").isNull() | (F.col("next_idx") != F.col("idx") + 1))
-    events = (rows.where(F.col("in_delta") | gap)
-              .select(*columns, "idx", "in_delta", "start_s",
-                      F.when(gap, F.col("idx") + 1).alias("gap_from"),
-                      F.coalesce("next_idx", F.lit(n)).alias("gap_to")))
-
-    value_fields = [f for f in staged.schema.fields if f.name in columns]
-    value_fields.sort(key=lambda f: list(columns).index(f.name))
-    out_schema = T.StructType([
-        *[T.StructField(f.name, f.dataType) for f in value_fields],
-        T.StructField("from_s", T.LongType()),
-        T.StructField("to_s", T.LongType()),
-        T.StructField("deleted_flg", T.StringType()),
-        T.StructField("ins_s", T.LongType()),
-        T.StructField("sys_from_s", T.LongType()),
-        T.StructField("sys_to_s", T.LongType()),
-    ])
-    cols = list(columns)
-    secs = list(pull_secs)
-    names = [f.name for f in out_schema.fields]
-
-    n_values = len(cols)
-
-    def fold(batches):
-        return _fold_partition(batches, n_values, secs, names)
-
-    # Each key's events in one partition, in pull order; keys are folded one after another.
-    ordered = events.repartition(key).sortWithinPartitions(key, "idx")
-    segments = ordered.mapInPandas(fold, out_schema)
-    return segments.select(
-        *cols,
-        from_epoch_seconds("from_s").alias("effective_from"),
-        F.coalesce(from_epoch_seconds("to_s"), open_end()).alias("effective_to"),
-        "deleted_flg",
-        from_epoch_seconds("ins_s").alias("inserted_at"),
-        from_epoch_seconds("sys_from_s").alias("sys_from"),
-        from_epoch_seconds("sys_to_s").alias("sys_to"),
-    )
+    rows = staged_rows(staged, pull_marks(staged, pull_secs, full_at_secs))
+    by_key = Window.partitionBy(key).orderBy("idx")
+    reads = F.expr(f"array({', '.join(f'{s}L' for s in pull_secs)})")
+    gone_from = F.col("idx") + 1
+    rows = rows.select("*", F.coalesce(F.lead("idx").over(by_key), F.lit(n)).alias("back_at"),
+                       F.max("start_s").over(by_key).alias("latest_s"))
+    # One delete marker is enough, unless a change is stamped after the read that misses its key.
+    ahead = F.size(F.filter(reads, lambda s: s < F.col("latest_s")))
+    gone_to = F.when(F.get(reads, gone_from) < F.col("latest_s"), F.least(ahead, F.col("back_at") - 1)).otherwise(gone_from)
+    values = T.StructType([staged.schema[c] for c in columns])
+
+    def event(idx: Column, start_s: Column, gone: bool) -> Column:
+        return F.struct(idx.cast("int").alias("idx"), F.lit(gone).alias("gone"), start_s.alias("start_s"),
+                        (F.lit(None).cast(values) if gone else F.struct(*columns)).alias("v"))
+
+    changed = F.when(F.col("in_delta") & F.col("start_s").isNotNull(), F.array(event(F.col("idx"), F.col("start_s"), False)))
+    missed = F.when(F.col("back_at") > gone_from,
+                    F.transform(F.sequence(gone_from, gone_to), lambda i: event(i, F.get(reads, i), True)))
+    no_event = F.array().cast(T.ArrayType(T.StructType([
+        T.StructField("idx", T.IntegerType()), T.StructField("gone", T.BooleanType()), T.StructField("start_s", T.LongType()),
+        T.StructField("v", values)])))
+    # As many events for each key as there are reads at most, grouped where the window left them.
+    events = (rows.select(key, F.concat(F.coalesce(changed, no_event), F.coalesce(missed, no_event)).alias("events"))
+              .where(F.size("events") > 0)
+              .groupBy(key).agg(F.array_sort(F.flatten(F.collect_list("events")), _in_order).alias("events")))
+    versions = events.select(_versions(F.col("events"), values).alias("versions"))
+    stored = (versions.select("versions", F.posexplode("versions").alias("place", "version"))
+              .select("version", F.explode(_segments(F.col("version"), F.col("place"), F.col("versions"))).alias("stored")))
+
+    def read_at(idx: Column) -> Column:
+        return from_epoch_seconds(F.get(reads, idx))
+
+    return stored.select(
+        *[F.col(f"version.v.{c}").alias(c) for c in columns],
+        from_epoch_seconds("version.start_s").alias("effective_from"),
+        F.coalesce(from_epoch_seconds("stored.end_s"), open_end()).alias("effective_to"),
+        F.when(F.col("version.deleted"), "Y").otherwise("N").alias("deleted_flg"),
+        read_at(F.col("version.idx")).alias("inserted_at"),
+        read_at(F.col("stored.since")).alias("sys_from"),
+        read_at(F.col("stored.until")).alias("sys_to"))
+
+
+def _in_order(a: Column, b: Column) -> Column:
+    return a["idx"] - b["idx"]
 
 
 def final_history(bitemporal: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -301,7 +261,7 @@ def apply_pull(history: DataFrame, pull_rows: DataFrame, key: str, columns: Sequ
     staged yet) and ``pulled_at`` the run time (a Column). Returns (history, delta): the
     new history with every key's interval ends rebuilt, and the staged delta rows.
     """
-    delta = pull_rows.where(mark.isNull() | (F.col("change_time") > mark))
+    delta = pull_rows.where(F.col("change_time").isNotNull() & (mark.isNull() | (F.col("change_time") > mark)))
     current = current_versions(history).alias("c")
     d = delta.alias("d")
     same = F.lit(True)
@@ -316,10 +276,39 @@ def apply_pull(history: DataFrame, pull_rows: DataFrame, key: str, columns: Sequ
                           pulled_at.alias("inserted_at")))
     versions = (history.select(*columns, "effective_from", "deleted_flg", "inserted_at")
                 .unionByName(new_versions).unionByName(tombstones))
-    latest = Window.partitionBy(key, "effective_from").orderBy(F.col("inserted_at").desc())
-    timeline = Window.partitionBy(key).orderBy("effective_from")
-    rebuilt = (versions.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1)
-               .withColumn("effective_to",
-                           F.coalesce(minus_one_second(F.lead("effective_from").over(timeline)), open_end()))
-               .select(*columns, *HISTORY_META, "inserted_at"))
-    return rebuilt, delta
+    return rebuild_timelines(versions, key, [*columns, "inserted_at"]).select(*columns, *HISTORY_META, "inserted_at"), delta
+
+
+def apply_snapshot(history: DataFrame, snapshot: DataFrame, day, key: str, columns: Sequence[str]) -> DataFrame:
+    """Apply the full snapshot of one ``day`` (a date) to the stored history of the days before
+    it: the same rules as :func:`history_from_snapshots`, reading one snapshot only.
+
+    Applying a day again replaces what it added before."""
+    start = F.lit(day).cast("timestamp_ntz")
+    before = history.where(F.col("effective_from") < start).withColumn(
+        "effective_to", F.when(F.col("effective_to") < minus_one_second(start), F.col("effective_to")).otherwise(open_end()))
+    values = [c for c in columns if c != key]
+    rows = snapshot.groupBy(key).agg(F.max(F.struct(*values)).alias("v")).select(key, "v.*")
+    current = current_versions(before)
+    new = rows.alias("n").join(current.alias("c"), null_safe_equal("n", "c", columns), "left_anti")
+    gone = current.alias("c").join(rows.alias("n"), null_safe_equal("c", "n", [key]), "left_anti")
+    added = [df.select(*columns, start.alias("effective_from"), F.lit(flag).alias("deleted_flg")) for df, flag in ((new, "N"), (gone, "Y"))]
+    versions = before.select(*columns, "effective_from", "deleted_flg").unionByName(added[0]).unionByName(added[1])
+    return rebuild_timelines(versions, key, columns, "effective_from")
+
+
+def stored_after_runs(history: DataFrame, loads: Sequence[tuple], runs: Sequence) -> DataFrame:
+    """A snapshot history as it was stored after each run: its columns and ``pulled_at``, the run.
+
+    ``loads`` pairs each applied day with the run that loaded it, ``runs`` lists all runs in
+    order. Until the day that ends a version is loaded, the version is open."""
+    place = {run: k for k, run in enumerate(runs)}
+    # One row per loaded day or run: bounded by the calendar.
+    days = small_frame(history.sparkSession, [(day, place[run]) for day, run in loads], "day date, idx int")
+    starts = days.select(F.col("day").cast("timestamp_ntz").alias("effective_from"), F.col("idx").alias("opened"))
+    ends = days.select(minus_one_second(F.col("day").cast("timestamp_ntz")).alias("effective_to"), F.col("idx").alias("closed"))
+    numbered = small_frame(history.sparkSession, list(enumerate(runs)), "idx int, pulled_at timestamp_ntz")
+    return (history.join(F.broadcast(starts), "effective_from").join(F.broadcast(ends), "effective_to", "left")
+            .withColumn("idx", F.explode(F.sequence("opened", F.lit(len(runs) - 1))))
+            .withColumn("effective_to", F.when(F.col("closed") <= F.col("idx"), F.col("effective_to")).otherwise(open_end()))
+            .join(F.broadcast(numbered), "idx").select("pulled_at", *history.columns))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions import amount_is_blank, parse_amount, parse_event_time
@@ -47,8 +47,9 @@ def parse_transaction_lines(lines: DataFrame) -> DataFrame:
 
 def classify_transaction_lines(lines: DataFrame) -> DataFrame:
     """Distinct raw lines (all eight columns) with their parsed values, a ``reason`` when
-    they cannot be stored (``bad_date``, ``bad_amount`` or ``conflicting_id``) and
-    ``kept`` when the line is the copy stored as a fact.
+    they cannot be stored (``bad_date``, ``bad_amount`` or ``conflicting_id``), ``first`` when
+    the line is of the earliest file day of its ``trans_id``, ``conflict_day``, the first day a
+    differing line of that id arrived, and ``kept`` when the line is the copy stored as a fact.
 
     Lines equal in all columns but the file name are one transaction kept with the
     earliest file day; a ``trans_id`` then left with differing lines is quarantined whole.
@@ -61,26 +62,36 @@ def classify_transaction_lines(lines: DataFrame) -> DataFrame:
                       .repartition("trans_id").distinct()
                       .select("*", ts.alias("event_time"), amt.alias("amount"), parse_reason.alias("parse_reason")))
     by_id = Window.partitionBy("trans_id")
-    by_content = Window.partitionBy(*RAW_TXN)
-    content = F.when(F.col("parse_reason").isNull(), F.struct(*[c for c in RAW_TXN if c != "trans_id"]))
-    # Two different parseable contents exist exactly when the smallest and largest differ.
-    differing = ~F.min(content).over(by_id).eqNullSafe(F.max(content).over(by_id))
-    reason = F.coalesce(F.col("parse_reason"), F.when(differing, F.lit("conflicting_id")))
-    return (distinct_lines.withColumn("reason", reason)
-            .withColumn("kept", F.col("reason").isNull()
-                        & (F.col("file_date") == F.min("file_date").over(by_content))))
+    parsed = F.col("parse_reason").isNull()
+    content = F.struct(*[c for c in RAW_TXN if c != "trans_id"])
+    earliest = F.min(F.when(parsed, F.struct("file_date", content.alias("content")))).over(by_id)
+    same = content.eqNullSafe(F.col("_earliest.content"))
+    return (distinct_lines.withColumn("_earliest", earliest)
+            .withColumn("conflict_day", F.min(F.when(parsed & ~same, F.col("file_date"))).over(by_id))
+            .withColumn("reason", F.coalesce("parse_reason", F.when(F.col("conflict_day").isNotNull(), F.lit("conflicting_id"))))
+            .withColumn("first", parsed & same & (F.col("file_date") == F.col("_earliest.file_date")))
+            .withColumn("kept", F.col("first") & F.col("reason").isNull()).drop("_earliest"))
 
 
-def transaction_facts(classified: DataFrame) -> DataFrame:
+def line_hash() -> Column:
+    """A 64-bit hash of a raw line's text, without its id and file."""
+    return F.xxhash64(*(F.coalesce(F.col(c), F.lit("\0")) for c in RAW_TXN if c != "trans_id"))
+
+
+def transaction_facts(classified: DataFrame, ever: bool = False) -> DataFrame:
     """Stored facts: one row per ``trans_id`` of the lines that parse and do not conflict,
-    with the earliest file day among identical copies."""
-    return (classified.where(F.col("kept"))
+    with the earliest file day among identical copies and ``content``, the raw line's hash.
+
+    With ``ever``, also ids of which a differing line came on a later day; ``conflict_day`` is
+    that day, from which on they no longer count."""
+    return (classified.where(F.col("first" if ever else "kept"))
             .groupBy("trans_id")
             .agg(F.min_by(F.struct(F.col("event_time").alias("trans_date"), "card_num", "oper_type",
-                                   F.col("amount").alias("amt"), "oper_result", "terminal", "file_date"),
-                          F.col("file_name")).alias("f"))
+                                   F.col("amount").alias("amt"), "oper_result", "terminal", "file_date",
+                           line_hash().alias("content")),
+                          F.col("file_name")).alias("f"), F.min("conflict_day").alias("conflict_day"))
             .select("trans_id", "f.trans_date", "f.card_num", "f.oper_type", "f.amt", "f.oper_result",
-                    "f.terminal", "f.file_date"))
+                    "f.terminal", "f.file_date", "f.content", *(["conflict_day"] if ever else [])))
 
 
 def transaction_quarantine(classified: DataFrame) -> DataFrame:
@@ -97,9 +108,8 @@ def facts_beside_stored(classified: DataFrame, stored: DataFrame) -> tuple[DataF
     leave out ids that are in quarantine for that reason (:func:`without_conflicts`), so
     from then on neither line counts."""
     facts = transaction_facts(classified)
-    content = F.struct(*[c for c in FACT_COLUMNS if c not in ("trans_id", "file_date")])
-    differing = (facts.select("trans_id", content.alias("new")).join(stored.select("trans_id", content.alias("old")), "trans_id")
-                 .where(~F.col("new").eqNullSafe(F.col("old"))).select("trans_id"))
+    differing = (facts.select("trans_id", F.col("content").alias("new")).join(stored.select("trans_id", "content"), "trans_id")
+                 .where("new <> content").select("trans_id"))
     conflicts = (classified.where("kept").join(differing, "trans_id", "left_semi")
                  .withColumn("reason", F.lit("conflicting_id")))
     return (facts.join(stored.select("trans_id"), "trans_id", "left_anti"),

@@ -17,11 +17,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.config import (
     MULTI_CITY_SECONDS,
+    OPEN,
     OPEN_SQL,
     RULE_AMOUNT_PROBING,
     RULE_BAD_PASSPORT,
@@ -51,9 +52,16 @@ def report_days(wh: Warehouse, replay: bool, days=None) -> DataFrame:
     return df.select("report_dt", run.alias("report_run"))
 
 
+def given_days(wh: Warehouse, days) -> DataFrame:
+    """(report_dt, report_run) of any days, loaded or not, read from the final tables."""
+    return small_frame(wh.spark, [(d, OPEN) for d in days], "report_dt date, report_run timestamp_ntz")
+
+
 def _visible(col_run: str = "report_run") -> F.Column:
-    """The fact was stored by the report's run (facts without a run are always visible)."""
-    return F.coalesce(F.col("load_run") <= F.col(col_run), F.lit(True))
+    """The fact was stored by the report's run and no differing line of its id had come
+    (facts without a run are always visible)."""
+    return (F.coalesce(F.col("load_run") <= F.col(col_run), F.lit(True))
+            & F.coalesce(F.col("conflict_run") > F.col(col_run), F.lit(True)))
 
 
 def _history(wh: Warehouse, spec, replay: bool) -> DataFrame:
@@ -112,7 +120,7 @@ def _since(facts: DataFrame, days: DataFrame, lookback_s: int = 0) -> DataFrame:
 def enrich(wh: Warehouse, days: DataFrame, replay: bool) -> DataFrame:
     """Each successful transaction of a report day joined to the card, account and holder
     versions in force at its time (card and holder live, the account live or deleted)."""
-    targets = (_since(wh.facts, days).where(F.col("oper_result") == SUCCESS)
+    targets = (_since(wh.fact_spans, days).where(F.col("oper_result") == SUCCESS)
                .withColumn("report_dt", F.col("trans_date").cast("date"))
                # one row per report day
                .join(F.broadcast(days), "report_dt")
@@ -124,7 +132,7 @@ def enrich(wh: Warehouse, days: DataFrame, replay: bool) -> DataFrame:
         cond = cond & (F.col("k.sys_from") <= F.col("t.report_run")) & (F.col("k.sys_to") > F.col("t.report_run"))
     return targets.join(chain, cond).select(
         "t.trans_id", F.col("t.trans_date").alias("event_dt"), "k.passport", "k.fio", "k.phone",
-        "k.passport_valid_to", "k.acc_valid_to", "k.acc_deleted_flg", "t.report_dt", "t.card_num")
+        "k.passport_valid_to", "k.acc_valid_to", "k.acc_deleted_flg", "t.report_dt", "t.card_num", "t.amt")
 
 
 def city_resolved(facts: DataFrame, terminal_history: DataFrame) -> DataFrame:
@@ -137,14 +145,19 @@ def city_resolved(facts: DataFrame, terminal_history: DataFrame) -> DataFrame:
     return resolved.unionByName(other).withColumnRenamed("terminal_city", "city")
 
 
+def look_back_features(wh: Warehouse, days: DataFrame, lookback_s: int = MULTI_CITY_SECONDS) -> DataFrame:
+    """Successful transactions of report days with what the look-back rules read, good for
+    look-backs of up to ``lookback_s`` seconds."""
+    facts = city_resolved(_since(wh.fact_spans, days, lookback_s), wh.terminal_history)
+    rows = slotted(facts, lookback_s, days).where(_visible())
+    feats = rule_features(rows.select("trans_id", "amt", "oper_result", "ts_s", "slot_dt", "is_target", "city", *LANE))
+    return feats.where(F.col("is_target") & (F.col("oper_result") == SUCCESS)).withColumnRenamed("slot_dt", "report_dt")
+
+
 def rule_flags(wh: Warehouse, days: DataFrame) -> DataFrame:
     """(trans_id, report_dt, multi_city, probing) for successful transactions of report days."""
-    facts = city_resolved(_since(wh.facts, days, MULTI_CITY_SECONDS), wh.terminal_history)
-    rows = slotted(facts, MULTI_CITY_SECONDS, days).where(_visible())
-    feats = rule_features(rows.select("trans_id", "amt", "oper_result", "ts_s", "slot_dt", "is_target", "city", *LANE))
-    return (feats.where(F.col("is_target") & (F.col("oper_result") == SUCCESS))
-            .select("trans_id", F.col("slot_dt").alias("report_dt"),
-                    multi_city_flag().alias("multi_city"), probing_flag().alias("probing")))
+    return look_back_features(wh, days).select("trans_id", "report_dt", multi_city_flag().alias("multi_city"),
+                                               probing_flag().alias("probing"))
 
 
 def _alerts(rows: DataFrame, times: dict[int, F.Column]) -> DataFrame:
@@ -216,9 +229,9 @@ def original_alerts(wh: Warehouse, replay: bool, days=None) -> DataFrame:
 def cumulative_report(originals: DataFrame, snapshot_days: DataFrame) -> DataFrame:
     """Snapshot of each report day: the originals of that day and every earlier one.
 
-    ``snapshot_days`` has one row per report date (bounded by the calendar) and is
-    broadcast; the output is as large as the report itself."""
-    o = originals.alias("o")
-    s = F.broadcast(snapshot_days.select(F.col("report_dt").alias("snapshot_dt"))).alias("s")
-    return (o.join(s, F.col("o.report_dt") <= F.col("s.snapshot_dt"))
-            .select("event_dt", "passport", "fio", "phone", "event_type", F.col("snapshot_dt").alias("report_dt")))
+    ``snapshot_days`` has one row per report date (bounded by the calendar): each day's list of
+    the dates from it on is broadcast. The output is as large as the report itself."""
+    later = Window.orderBy("report_dt").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    s = snapshot_days.select("report_dt", F.collect_list("report_dt").over(later).alias("reports"))
+    return (originals.join(F.broadcast(s), "report_dt").withColumn("report_dt", F.explode("reports"))
+            .select(*REPORT_COLUMNS))

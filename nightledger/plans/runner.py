@@ -3,11 +3,11 @@
 A run at time R reads the state the previous run left (histories, marks, the day queue),
 then
 
-1. syncs each source's history from its pull at R (skipped when the pull has a repeated
-   key or there is none) and writes it to a new folder for this run;
+1. syncs each source's history from its pull at R (skipped when the pull was refused or there
+   is none) and writes it to a new folder for this run;
 2. loads the days the load plan allows after the file mark: writes their transaction
-   facts, quarantine and blacklist partitions (overwriting the day's own folder), applies
-   their terminal snapshots and queues the days;
+   facts, quarantine and blacklist partitions (overwriting the day's own folder), merges
+   each day's terminal snapshot into the stored terminal history and queues the days;
 3. reports each queued day: its original alerts on the stored tables plus every earlier
    stored original, written as the day's report partition;
 4. writes the new state (marks, history folders, empty queue) last.
@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 from nightledger.config import FILE_MARK_START
 from nightledger.functions import ntz_lit
 from nightledger.functions.frames import small_frame
-from nightledger.operators.scd2 import apply_pull, history_from_snapshots
+from nightledger.operators.scd2 import apply_pull, apply_snapshot
 from nightledger.plans import facts as facts_mod
 from nightledger.plans import report as rep
 from nightledger.plans.schedule import feed_arrivals, plan_loads
 from nightledger.plans.warehouse import TERMINAL_KEY, Warehouse
-from nightledger.sources.pulls import SOURCES, conform_pull_rows
+from nightledger.sources.pulls import SOURCES
 
 TS = "%Y-%m-%d %H:%M:%S"
 
@@ -41,10 +41,8 @@ STORED_SCHEMAS = {
     "report": "event_dt timestamp_ntz, passport string, fio string, phone string, event_type smallint, "
               "report_dt date",
     "facts": "trans_id string, trans_date timestamp_ntz, card_num string, oper_type string, amt decimal(18,2), "
-             "oper_result string, terminal string, file_date date",
+             "oper_result string, terminal string, content bigint, file_date date",
     "blacklist": "passport_num string, entry_dt date, file_date date",
-    "terminal_snapshots": "terminal_id string, terminal_type string, terminal_city string, "
-                          "terminal_address string, day date",
     "quarantine": "file_name string, trans_id string, trans_date string, amt string, reason string, file_date date",
 }
 
@@ -114,8 +112,7 @@ def run_night(wh: Warehouse, store: NightlyStore, run: dt.datetime, stop_after:
         accepted, _ = wh.pull_plan(spec)
         if run not in accepted:
             continue
-        pull = conform_pull_rows(wh.pulls(spec).where(F.col("pulled_at") == run_lit), spec) \
-            .where(F.col(spec.key).isNotNull())
+        pull = wh.staged(spec).where(F.col("pulled_at") == run_lit)
         prev = state["histories"].get(spec.name)
         history = store.read("history", spec.name, prev) if prev else _empty_history(spark, pull, spec)
         mark = state["marks"].get(spec.name)
@@ -146,8 +143,11 @@ def run_night(wh: Warehouse, store: NightlyStore, run: dt.datetime, stop_after:
         facts.drop("file_date").write.mode("overwrite").parquet(store.path("facts", f"file_date={day}"))
         (facts_mod.blacklist_daily_delta(wh.tables.blacklist_rows, wh.manifest, days).drop("file_date")
          .write.mode("overwrite").parquet(store.path("blacklist", f"file_date={day}")))
-        (facts_mod.terminal_snapshots(wh.tables.terminal_snapshots, wh.manifest, days).drop("file_date")
-         .write.mode("overwrite").parquet(store.path("terminal_snapshots", f"day={day}")))
+        snapshot = facts_mod.terminal_snapshots(wh.tables.terminal_snapshots, wh.manifest, days)
+        terminals = apply_snapshot(StoredWarehouse(spark, store, new_state).terminal_history, snapshot, day, TERMINAL_KEY,
+                                   facts_mod.TERMINAL_COLUMNS)
+        new_state["histories"]["terminals"] = f"{tag}-{day}"
+        terminals.write.mode("overwrite").parquet(store.path("history", "terminals", f"{tag}-{day}"))
         new_state["loaded"].append(day.isoformat())
         new_state["queue"].append(day.isoformat())
         new_state["file_mark"] = day.isoformat()
@@ -206,9 +206,9 @@ class StoredWarehouse(Warehouse):
         return [dt.date.fromisoformat(d) for d in self.state["loaded"]]
 
     @property
-    def facts(self) -> DataFrame:
+    def fact_spans(self) -> DataFrame:
         facts = facts_mod.without_conflicts(self.store.read("facts"), self.store.read("quarantine"))
-        return facts.withColumn("load_run", F.lit(None).cast("timestamp_ntz"))
+        return facts.withColumns({c: F.lit(None).cast("timestamp_ntz") for c in ("load_run", "conflict_run")})
 
     @property
     def blacklist(self) -> DataFrame:
@@ -216,8 +216,11 @@ class StoredWarehouse(Warehouse):
 
     @property
     def terminal_history(self) -> DataFrame:
-        snaps = self.store.read("terminal_snapshots").withColumnRenamed("day", "file_date")
-        return history_from_snapshots(snaps, self.loaded_days, TERMINAL_KEY, facts_mod.TERMINAL_COLUMNS)
+        tag = self.state["histories"].get("terminals")
+        if tag is None:
+            return small_frame(self.spark, [], ", ".join(f"{c} string" for c in facts_mod.TERMINAL_COLUMNS)
+                               + ", effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg string")
+        return self.store.read("history", "terminals", tag)
 
     def bitemporal(self, spec, full_at=None) -> DataFrame:
         tag = self.state["histories"].get(spec.name)
@@ -256,8 +259,8 @@ def bootstrap_store(wh: Warehouse, store: NightlyStore) -> None:
         wh.facts.drop("load_run").write.mode("overwrite").partitionBy("file_date").parquet(store.path("facts"))
         (wh.quarantine.write.mode("overwrite").partitionBy("file_date").parquet(store.path("quarantine")))
         wh.blacklist.write.mode("overwrite").partitionBy("file_date").parquet(store.path("blacklist"))
-        (wh.terminal_snapshots.withColumnRenamed("file_date", "day")
-         .write.mode("overwrite").partitionBy("day").parquet(store.path("terminal_snapshots")))
+        wh.terminal_history.write.mode("overwrite").parquet(store.path("history", "terminals", tag))
+        state["histories"]["terminals"] = tag
         originals = rep.original_alerts(wh, replay=True)
         (rep.cumulative_report(originals, rep.report_days(wh, replay=True))
          .write.mode("overwrite").partitionBy("report_dt").parquet(store.path("report")))

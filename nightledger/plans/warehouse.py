@@ -26,7 +26,7 @@ from nightledger.operators.scd2 import (
 from nightledger.plans import facts as facts_mod
 from nightledger.plans.schedule import feed_arrivals, plan_loads, schedule_frame
 from nightledger.sources.manifest import file_manifest
-from nightledger.sources.pulls import CARDS, HOLDERS, ACCOUNTS, SourceSpec, conform_pull_rows, key_problems
+from nightledger.sources.pulls import CARDS, HOLDERS, ACCOUNTS, SourceSpec, conform_pull_rows, repeated_keys
 from nightledger.storage import stored
 from nightledger.tables import Tables
 
@@ -60,6 +60,7 @@ class Warehouse:
         self.spark = tables.spark
         self.until = until
         self._histories: dict = {}
+        self._repeated: dict = {}
 
     # ----- files -------------------------------------------------------------------------
     @cached_property
@@ -76,12 +77,12 @@ class Warehouse:
 
     @cached_property
     def _pull_listing(self) -> dict:
-        """Per source, its pull times and whether each may be synced (no repeated key).
+        """Per source, its pull times and whether each may be synced.
         One row per pull of each source, read in one job."""
         parts = None
         for spec in (HOLDERS, ACCOUNTS, CARDS):
             pulls = self.pulls(spec)
-            bad = key_problems(pulls, spec).where(F.col("key").isNotNull()).select("pulled_at").distinct()
+            bad = self.repeated(spec).where(F.col("differing") & F.lit(not spec.sets_aside)).select("pulled_at").distinct()
             part = (pulls.select("pulled_at").distinct()
                     .join(bad.withColumn("rejected", F.lit(True)), "pulled_at", "left")
                     .select(F.lit(spec.name).alias("source"), "pulled_at",
@@ -120,11 +121,19 @@ class Warehouse:
         return facts_mod.classify_transaction_lines(self.transaction_lines)
 
     @cached_property
+    def fact_spans(self) -> DataFrame:
+        """Every transaction that ever was a fact, with the runs between which it counted:
+        ``load_run`` stored it, and in ``conflict_run`` a differing line of its id arrived."""
+        # One row per loaded day.
+        conflicts = F.broadcast(self.schedule.toDF("conflict_day", "conflict_run"))
+        return materialize(facts_mod.transaction_facts(self.classified_lines, ever=True)
+                           .join(F.broadcast(self.schedule), "file_date").join(conflicts, "conflict_day", "left")
+                           .select(*facts_mod.FACT_COLUMNS, "content", "load_run", "conflict_run"), "facts")
+
+    @property
     def facts(self) -> DataFrame:
         """Transaction facts of every loaded day, with ``load_run``, the run that stored them."""
-        return materialize(facts_mod.transaction_facts(self.classified_lines)
-                           .join(F.broadcast(self.schedule), "file_date")
-                           .select(*facts_mod.FACT_COLUMNS, "load_run"), "facts")
+        return self.fact_spans.where("conflict_run is null").drop("conflict_run")
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -151,15 +160,29 @@ class Warehouse:
             df = df.where(F.col("pulled_at") <= F.lit(self.until.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
         return df
 
+    def repeated(self, spec: SourceSpec) -> DataFrame:
+        """Keys that occur more than once in a pull of one source, and whether their rows differ."""
+        if spec.name not in self._repeated:
+            self._repeated[spec.name] = materialize(repeated_keys(self.pulls(spec), spec), f"{spec.name}-repeated")
+        return self._repeated[spec.name]
+
     def pull_plan(self, spec: SourceSpec) -> tuple[list[dt.datetime], list[dt.datetime]]:
         """(accepted pull times, rejected pull times) of one source, ascending.
-        A pull is rejected when a trimmed key occurs twice in it."""
+        A pull of accounts or cards is rejected when a trimmed key has differing rows in it."""
         return self._pull_listing[spec.name]
 
     def staged(self, spec: SourceSpec) -> DataFrame:
-        """Conformed rows of the accepted pulls, NULL keys removed."""
+        """Conformed rows of the accepted pulls, one for each key, NULL keys removed. Identical
+        rows count once. A key set aside for differing rows keeps one row without a change
+        time: it is present, but nothing is taken from it."""
         accepted, rejected = self.pull_plan(spec)
         rows = conform_pull_rows(self.pulls(spec), spec).where(F.col(spec.key).isNotNull())
+        if not self.repeated(spec).isEmpty():
+            repeated = self.repeated(spec).withColumnRenamed("key", spec.key)
+            at = ["pulled_at", spec.key]
+            once = (rows.join(repeated, at).dropDuplicates(at)
+                    .withColumns({c: F.when(~F.col("differing"), F.col(c)) for c in ("change_time", "update_dt")}).drop("differing"))
+            rows = rows.join(repeated, at, "left_anti").unionByName(once.select(*rows.columns))
         if rejected:
             bad = small_frame(self.spark, [(t,) for t in rejected], "pulled_at timestamp_ntz")
             rows = rows.join(F.broadcast(bad), "pulled_at", "left_anti")

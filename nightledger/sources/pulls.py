@@ -25,12 +25,15 @@ class SourceSpec:
     key: str             # key column as named in the warehouse
     columns: tuple       # business columns of the history, key first
     renames: tuple = ()  # (source name, warehouse name) pairs
+    # What differing rows of one key in a pull do: their key is set aside, or the pull is refused.
+    sets_aside: bool = False
 
 
 HOLDERS = SourceSpec(
     "holders", "holder_pulls", "client_id", "client_id",
     ("client_id", "last_name", "first_name", "patronymic", "date_of_birth",
      "passport_num", "passport_valid_to", "phone"),
+    sets_aside=True,
 )
 ACCOUNTS = SourceSpec(
     "accounts", "account_pulls", "account", "account_num",
@@ -74,7 +77,11 @@ def key_problems(pulls: DataFrame, spec: SourceSpec) -> DataFrame:
             .select(F.lit(spec.name).alias("source"), "pulled_at", "key", "rows"))
 
 
-def rejected_pulls(pulls: DataFrame, spec: SourceSpec) -> DataFrame:
-    """``pulled_at`` of the pulls that may not be synced: some trimmed key occurs twice."""
-    return (key_problems(pulls, spec).where(F.col("key").isNotNull())
-            .select("pulled_at").distinct())
+def repeated_keys(pulls: DataFrame, spec: SourceSpec) -> DataFrame:
+    """``pulled_at, key, differing``: trimmed keys that occur more than once in a pull, and
+    whether their rows differ in anything but padding. Rows are compared by a 64-bit hash."""
+    content = F.xxhash64(*(F.coalesce(F.rtrim(F.col(c).cast("string")), F.lit("\0")) for c in pulls.columns if c != "pulled_at"))
+    return (pulls.select("pulled_at", F.rtrim(F.col(spec.raw_key)).alias("key"), content.alias("content"))
+            .where(F.col("key").isNotNull()).groupBy("pulled_at", "key")
+            .agg(F.count(F.lit(1)).alias("rows"), (F.min("content") != F.max("content")).alias("differing"))
+            .where("rows > 1").drop("rows"))
