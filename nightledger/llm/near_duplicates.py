@@ -29,6 +29,10 @@ ROWS = 4
 # differ on average, and more than the number below about once in a million pairs.
 SKETCH_BITS = 1024
 DIFFERING_BITS = 178
+# Pairs for each entry of a bucket, on average, from which on centres are tried before all pairs are compared.
+PAIRS_AN_ENTRY = 64
+# Members of a crowded bucket whose sketches one task compares with all others.
+TILE = 256
 
 
 def shingle_sets(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,9 +119,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Documents with equal sets are first reduced to one representative. In
     a crowded bucket every member is first compared with one centre, again with new
-    centres while that joins many groups; pairs that are still apart are then all
-    compared. So no pair that meets in a band goes unchecked, and the copies within a
-    group are not paired with one another.
+    centres while that joins many groups; sketches of pairs that are still apart are then all
+    compared, in tiles that spread a bucket over many tasks. So no pair that meets in a band
+    goes unchecked, and the copies within a group are not paired with one another.
     """
     docs = docs.select("doc_id", "text")
     signed = keep(docs.mapInArrow(_signatures, "doc_id bigint, n_shingles bigint, content binary, "
@@ -146,17 +150,21 @@ def _links(docs: DataFrame, unique: DataFrame) -> DataFrame:
     meets = members.groupBy("doc_id").agg(F.sum("n").alias("meets"))
     members = keep(members.drop("n").join(meets, "doc_id").join(sets.select("doc_id", "sketch"), "doc_id").withColumn("component", F.col("doc_id")), "buckets")
     size, apart, links = members.count(), _pairs_apart(members), None
-    few = apart <= 4 * size
+    few = apart <= PAIRS_AN_ENTRY * size
     while apart:
         if few:
             # A pair that shares many buckets is taken in the smallest of them only.
-            mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-            left = members.join(mixed.select("bucket"), "bucket").join(unique.select("doc_id", "bands"), "doc_id")
-            right = left.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("other_component"),
-                                F.col("sketch").alias("other_sketch"), F.col("bands").alias("other_bands"))
-            pairs = (left.join(right, "bucket").filter("doc_id < b and component <> other_component")
-                     .filter(_alike(F.col("sketch"), F.col("other_sketch")))
-                     .filter(F.array_min(F.array_intersect("bands", "other_bands")) == F.col("bucket"))
+            mixed = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                                   F.ceil(F.count("*") / TILE).cast("int").alias("tiles")).filter("low < high"))
+            dealt = members.join(mixed.select("bucket", "tiles"), "bucket").join(unique.select("doc_id", "bands"), "doc_id")
+            left = dealt.withColumn("tile", F.pmod(F.hash("doc_id"), F.col("tiles")))
+            right = dealt.select("bucket", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), F.col("doc_id").alias("b"),
+                                 F.col("component").alias("other_component"), F.col("sketch").alias("other_sketch"), F.col("bands").alias("other_bands"))
+            # Nested, so that the costly comparisons are made for the few pairs that pass the cheap ones.
+            open_ = (F.col("doc_id") < F.col("b")) & (F.col("component") != F.col("other_component"))
+            alike = F.when(open_, _alike(F.col("sketch"), F.col("other_sketch")))
+            taken_in = F.when(alike, F.array_min(F.array_intersect("bands", "other_bands")))
+            pairs = (left.join(right, ["bucket", "tile"]).filter(taken_in.eqNullSafe(F.col("bucket")))
                      .select(F.col("doc_id").alias("a"), "b"))
         else:
             centres = members.groupBy("bucket").agg(F.max(F.struct("meets", "doc_id", "component", "sketch")).alias("centre"))
@@ -167,15 +175,24 @@ def _links(docs: DataFrame, unique: DataFrame) -> DataFrame:
         links = found if links is None else links.unionByName(found)
         if few:
             break
-        groups = keep(connected_components(links), "groups")
+        groups = keep(_neighbourhoods(links), "groups")
         members = keep(members.select("doc_id", "sketch", "bucket").join(groups, F.col("doc_id") == F.col("node"), "left")
                        .select("doc_id", "sketch", "bucket", F.xxhash64("doc_id", F.lit(apart)).alias("meets"),
                                F.coalesce("component", "doc_id").alias("component")), "buckets")
         before, apart = apart, _pairs_apart(members)
-        few = apart <= 4 * size or 2 * apart > before
+        few = apart <= PAIRS_AN_ENTRY * size or 2 * apart > before
     return links if links is not None else unique.sparkSession.createDataFrame([], "src bigint, dst bigint")
 
 
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """``node, component``: the smallest document at most two links away. Documents of one
+    centre share it, and those that share one are connected."""
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    near = both.groupBy("src").agg(F.min(F.least("src", "dst")).alias("least"))
+    return (both.join(near.toDF("dst", "least"), "dst").groupBy(F.col("src").alias("node"))
+            .agg(F.min("least").alias("component")))
+
+
 def _pairs_apart(members: DataFrame) -> int:
     """How many pairs share a bucket but not yet a group."""
     groups = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
