@@ -124,7 +124,12 @@ def _scorer(model: Callable, total: int, vocabulary: int, parts_bits: int, passe
                 left = left[hit]
                 level[left] = step
                 step += 1
+            # A pair cannot have been seen more often than the word before it. Where another pass holds that
+            # word's count, the lower end of the level stands for the pair.
+            most = np.concatenate([count[-1:], count[:-1]])
+            held = before % np.uint64(passes) == turn
             seen = np.where(level > 1, 1.5 * 2.0 ** (level - 1), level)
+            seen = np.where(held, np.minimum(seen, most), np.where(level > 0, 2.0 ** (level - 1), 0))
             # The count of the word before is added where that word itself stands: the sums agree for whole texts.
             logs = np.log10(seen + SMOOTHING * alone) - np.log10(count + SMOOTHING)
             mine = tokens % np.uint64(passes) == turn
