@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from nightledger._workers import ship_by_value
 from nightledger.llm.rans import BLOCK, LANES, Coder, scaled_frequencies
 from nightledger.llm.tables import keep, table
-from nightledger.llm.tokenised import token_ids
+from nightledger.llm.tokenised import id_type, token_ids
 from nightledger.storage import new_work_dir
 
 ship_by_value(__name__)
@@ -40,43 +40,45 @@ IDS_A_SECTION = 1 << 20
 _HEAD = "<4sIIIQIQI"
 
 
-def _tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch.column("ids"):
-            found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+def _tally(kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, np.int64)
+        for batch in batches:
+            found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind))
             if len(found) > len(counts):
                 counts = np.concatenate([counts, np.zeros(len(found) - len(counts), np.int64)])
             counts[:len(found)] += found
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
+
+    return tally
 
 
-def _section(coder: Coder, part: int, place: int, docs: list, ids: list[bytes]) -> bytes:
-    tokens = np.frombuffer(b"".join(ids), "<u4")
+def _section(coder: Coder, part: int, place: int, docs: list, ids: list[bytes], kind: str) -> bytes:
+    tokens = np.frombuffer(b"".join(ids), kind).astype("<u4")
     states, sizes, words = coder.encode(tokens)
     sums = [zlib.crc32(tokens[k:k + BLOCK]) for k in range(0, len(tokens), BLOCK)]
     named = np.array([d is not None for d in docs])
     listed = zlib.compress(np.packbits(named).tobytes() + np.array([d or 0 for d in docs], "<i8").tobytes()
-                           + np.array([len(x) // 4 for x in ids], "<i8").tobytes(), 1)
+                           + np.array([len(x) // np.dtype(kind).itemsize for x in ids], "<i8").tobytes(), 1)
     head = struct.pack(_HEAD, b"TIDS", part, place, len(docs), len(tokens), len(sizes), len(words), len(listed))
     return b"".join([head, listed, states.astype("<u8").tobytes(), sizes.astype("<u4").tobytes(), np.array(sums, "<u4").tobytes(),
                      words.astype("<u4").tobytes()])
 
 
-def _packer(frequencies: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _packer(frequencies: np.ndarray, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, part, place = Coder(frequencies), TaskContext.get().partitionId(), 0
         docs, ids, held = [], [], 0
 
         def section() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([_section(coder, part, place, docs, ids)], pa.binary())], ["value"])
+            return pa.RecordBatch.from_arrays([pa.array([_section(coder, part, place, docs, ids, kind)], pa.binary())], ["value"])
 
         for batch in batches:
             for doc, tokens in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), strict=True):
                 docs.append(doc)
                 ids.append(tokens)
-                held += len(tokens) // 4
+                held += len(tokens) // np.dtype(kind).itemsize
                 if held >= IDS_A_SECTION:
                     yield section()
                     docs, ids, held, place = [], [], 0, place + 1
@@ -93,8 +95,8 @@ def write_token_files(docs: DataFrame, path: str, settings: str, end: int = 0) -
     id. Rows without a doc_id come first; those that share one stand next to each other,
     ordered by their ids. Only the counts of the vocabulary reach the driver.
     """
-    tokens = keep(token_ids(docs, settings, end), "token-ids")
-    counted = tokens.select("ids").mapInArrow(_tallied, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    tokens, kind = keep(token_ids(docs, settings, end), "token-ids"), id_type(settings)
+    counted = tokens.select("ids").mapInArrow(_tally(kind), "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(int(max(counted.column("id").to_pylist(), default=0)) + 1, np.int64)
     counts[counted.column("id").to_numpy()] = counted.column("n").to_numpy()
     frequencies = scaled_frequencies(counts)
@@ -103,7 +105,7 @@ def write_token_files(docs: DataFrame, path: str, settings: str, end: int = 0) -
      .coalesce(1).write.parquet(f"{path}/frequencies"))
     files = -(-int(counts.sum()) // IDS_A_FILE) or 1
     (tokens.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "ids")
-     .mapInArrow(_packer(frequencies), "value binary").select(F.col("value").cast("string").alias("value"))
+     .mapInArrow(_packer(frequencies, kind), "value binary").select(F.col("value").cast("string").alias("value"))
      .write.text(f"{path}/ids"))
 
 

@@ -149,22 +149,31 @@ def _remembered(settings: str) -> dict[bytes, bytes]:
     return store.ids
 
 
-def _encoder(settings: str, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def id_type(settings: str) -> str:
+    """The smallest unsigned little-endian type that holds every id of a tokenizer file."""
+    parsed = json.loads(settings)
+    vocabulary = parsed["model"]["vocab"]
+    last = max([len(vocabulary), *(vocabulary.values() if isinstance(vocabulary, dict) else ()),
+                *(t["id"] for t in parsed.get("added_tokens") or [])])
+    return "<u2" if last < 1 << 16 else "<u4"
+
+
+def _encoder(settings: str, end: int, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(settings, _remembered(settings))
         for batch in text_blocks(batches, limit=1 << 20):
             ids, starts = encoder.encode(batch.column("text"))
             ids = np.insert(ids, starts[1:], end)
-            sizes = 4 * np.concatenate(([0], np.cumsum(np.diff(starts) + 1)))
+            sizes = np.dtype(kind).itemsize * np.concatenate(([0], np.cumsum(np.diff(starts) + 1)))
             column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes) - 1,
-                                                      [None, pa.py_buffer(sizes), pa.py_buffer(ids.astype("<u4"))])
+                                                      [None, pa.py_buffer(sizes), pa.py_buffer(ids.astype(kind))])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), column.cast(pa.binary())], ["doc_id", "ids"])
 
     return encode
 
 
 def token_ids(docs: DataFrame, settings: str, end: int = 0) -> DataFrame:
-    """``doc_id, ids`` for each row of ``docs(doc_id, text)``: its ids as little-endian
-    unsigned 32-bit integers, followed by ``end``. A NULL or empty text has only that one.
+    """``doc_id, ids`` for each row of ``docs(doc_id, text)``: its ids in the type that
+    :func:`id_type` names, followed by ``end``. A NULL or empty text has only that one.
     ``settings`` is the content of a tokenizer file."""
-    return docs.select("doc_id", "text").mapInArrow(_encoder(settings, end), "doc_id bigint, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(_encoder(settings, end, id_type(settings)), "doc_id bigint, ids binary")

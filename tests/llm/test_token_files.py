@@ -63,7 +63,7 @@ def test_files_hold_every_document_in_order(spark, settings, tmp_path, monkeypat
 def test_damage_is_noticed():
     ids = np.arange(20000) % 300
     coder = Coder(scaled_frequencies(np.bincount(ids)))
-    data = bytearray(token_files._section(coder, 0, 0, [7], [ids.astype("<u4").tobytes()]))
+    data = bytearray(token_files._section(coder, 0, 0, [7], [ids.astype("<u4").tobytes()], "<u4"))
     head, body = next(token_files._sections(memoryview(bytes(data))))
     docs, sizes, back = token_files._unpacked(coder, head, body)
     assert docs == [7] and sizes.tolist() == [20000] and zlib.crc32(back) == zlib.crc32(ids.astype("<u4"))
