@@ -48,9 +48,9 @@ def _stored_lines(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def ingested_facts(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Facts of every line ingested so far: one row per ``trans_id``."""
+    """Facts of every line ingested so far, as the batch load makes them: one row per ``trans_id``."""
     classified = facts_mod.classify_transaction_lines(_stored_lines(spark, store_dir).drop("batch_id"))
-    return facts_mod.transaction_facts(classified).select(*facts_mod.FACT_COLUMNS)
+    return facts_mod.transaction_facts(classified)
 
 
 def ingest_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
