@@ -3,7 +3,7 @@
 import datetime as dt
 
 from nightledger.plans.facts import (
-    RAW_TXN, blacklist_as_of, classify_transaction_lines, facts_beside_stored, transaction_facts, without_conflicts,
+    RAW_TXN, blacklist_as_of, classify_transaction_lines, facts_beside_stored, split_repeated, transaction_facts, without_conflicts,
 )
 
 DAY = dt.date(2021, 3, 1)
@@ -29,3 +29,11 @@ def test_blacklist_on_a_day(spark):
     rows = [("P1", DAY), ("P1", DAY), ("P1", DAY + dt.timedelta(1)), ("P2", DAY + dt.timedelta(1)), (None, DAY), ("P3", None)]
     listed = spark.createDataFrame(rows, "passport_num string, entry_dt date")
     assert [tuple(r) for r in blacklist_as_of(listed, DAY).collect()] == [("P1", DAY, 2)]
+
+
+def test_rows_without_a_copy_are_not_shuffled(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), (None, 4), (None, 5)], "trans_id string, n int")
+    alone, repeated = split_repeated(rows, ["trans_id"])
+    assert [r.n for r in alone.collect()] == [1]
+    assert sorted(r.n for r in repeated.collect()) == [2, 3, 4, 5]
+    assert "hashpartitioning" not in alone._jdf.queryExecution().executedPlan().toString()
