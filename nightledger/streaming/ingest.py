@@ -1,7 +1,7 @@
 """Structured Streaming ingest of transaction lines as feed files arrive.
 
-Each micro-batch (one arriving file with ``maxFilesPerTrigger=1``) is parsed; lines that
-do not parse go to the quarantine and the others are appended to the line store. Both
+Each micro-batch (the waiting files, oldest first, up to ``BATCH_BYTES``) is parsed where it is
+read; lines that do not parse go to the quarantine and the others are appended to the line store. Both
 writes overwrite the batch's own folder, so a batch replayed after a restart (the
 checkpoint records committed batches) never duplicates rows. Facts are read from the
 line store with the same deduplication and conflict rules as the daily load: identical
@@ -18,20 +18,22 @@ from nightledger.plans import facts as facts_mod
 
 LINE_SCHEMA = ("trans_id string, trans_date string, amt string, card_num string, oper_type string, "
                "oper_result string, terminal string, file_name string, file_date date")
+# Size of the files that one micro-batch takes, so that a backlog keeps all tasks busy.
+BATCH_BYTES = 2 * 1024 ** 3
 
 
 def start_transaction_ingest(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str,
                              available_now: bool = True):
-    """Start the ingest stream from a folder of arriving line files (Parquet, one per feed
-    file, picked up oldest first). Returns the StreamingQuery."""
+    """Start the ingest stream from a folder of arriving line files (Parquet, picked up oldest
+    first). Returns the StreamingQuery."""
     source = (spark.readStream.schema(LINE_SCHEMA)
-              .option("maxFilesPerTrigger", 1)
+              .option("maxBytesPerTrigger", BATCH_BYTES)
               .parquet(landing_dir))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = facts_mod.classify_transaction_lines(batch)
-        bad = classified.where(F.col("parse_reason").isNotNull())
-        good = classified.where(F.col("parse_reason").isNull())
+        parsed = facts_mod.parsed_lines(batch)
+        bad = parsed.where(F.col("parse_reason").isNotNull()).distinct()
+        good = parsed.where(F.col("parse_reason").isNull())
         (bad.select("file_name", "trans_id", "trans_date", "amt", F.col("parse_reason").alias("reason"), "file_date")
          .write.mode("overwrite").parquet(f"{store_dir}/quarantine/batch_id={batch_id}"))
         (good.select(*facts_mod.RAW_TXN, "file_name", "file_date")

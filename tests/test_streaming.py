@@ -49,3 +49,17 @@ def test_restart_without_duplicates(spark, tmp_path):
                                                                ingest.ingested_facts(spark, store).collect())
     counts = alerts.card_minute_counts(ingest.ingested_facts(spark, store)).collect()
     assert sorted((r.card_num, r.attempts) for r in counts) == [("C1", 1), ("C2", 1)]
+
+
+def test_a_backlog_is_taken_in_one_batch(spark, tmp_path):
+    landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
+    for k in (1, 2, 3):
+        row = (str(k), f"2023-03-0{k} 10:00:00", "5", "C1", "PAYMENT", "SUCCESS", "T1")
+        _land(spark, landing, f"transactions_0{k}032023.txt", dt.date(2023, 3, k), [row], 1_000_000_000 + k)
+    ingest.start_transaction_ingest(spark, landing, store, str(tmp_path / "checkpoint")).awaitTermination()
+    assert [f for f in os.listdir(f"{store}/lines") if f.startswith("batch_id")] == ["batch_id=0"]
+    assert ingested_ids(spark, store) == ["1", "2", "3"]
+
+
+def ingested_ids(spark, store):
+    return sorted(r.trans_id for r in ingest.ingested_facts(spark, store).collect())
