@@ -54,6 +54,18 @@ def _windows():
     return ordered, before, upto, second, through_second
 
 
+def suspect_slots(rows: DataFrame) -> DataFrame:
+    """Rows of the slots of a card in which a rule can apply at all: with successes in different
+    cities (rule 3) or enough failed attempts (rule 4). Most slots hold a row or two."""
+    whole = Window.partitionBy(*LANE).orderBy("ts_s", "trans_id").rowsBetween(Window.unboundedPreceding,
+                                                                              Window.unboundedFollowing)
+    success = F.coalesce(F.col("oper_result") == SUCCESS, F.lit(False))
+    city = F.when(success, F.col("city"))
+    return (rows.withColumns({"_cities": F.coalesce(F.min(city).over(whole) != F.max(city).over(whole), F.lit(False)),
+                              "_failed": F.count_if(~success).over(whole)})
+            .where(F.col("_cities") | (F.col("_failed") >= PROBING_ATTEMPTS)).drop("_cities", "_failed"))
+
+
 def rule_features(rows: DataFrame) -> DataFrame:
     """Rule 3 and rule 4 flags for every row of each slot.
 

@@ -32,7 +32,7 @@ from nightledger.config import (
 )
 from nightledger.functions import full_name
 from nightledger.functions.frames import small_frame
-from nightledger.operators.lookback import LANE, multi_city_flag, probing_flag, rule_features, slotted
+from nightledger.operators.lookback import LANE, multi_city_flag, probing_flag, rule_features, slotted, suspect_slots
 from nightledger.operators.temporal import point_in_time_join
 from nightledger.plans.warehouse import Warehouse
 from nightledger.sources.pulls import ACCOUNTS, CARDS, HOLDERS
@@ -146,16 +146,18 @@ def city_resolved(facts: DataFrame, terminal_history: DataFrame) -> DataFrame:
 
 
 def look_back_features(wh: Warehouse, days: DataFrame, lookback_s: int = MULTI_CITY_SECONDS) -> DataFrame:
-    """Successful transactions of report days with what the look-back rules read, good for
-    look-backs of up to ``lookback_s`` seconds."""
+    """Successful transactions of report days that a look-back rule may flag, with what the rules
+    read, good for look-backs of up to ``lookback_s`` seconds."""
     facts = city_resolved(_since(wh.fact_spans, days, lookback_s), wh.terminal_history)
     rows = slotted(facts, lookback_s, days).where(_visible())
-    feats = rule_features(rows.select("trans_id", "amt", "oper_result", "ts_s", "slot_dt", "is_target", "city", *LANE))
+    feats = rule_features(suspect_slots(
+        rows.select("trans_id", "amt", "oper_result", "ts_s", "slot_dt", "is_target", "city", *LANE)))
     return feats.where(F.col("is_target") & (F.col("oper_result") == SUCCESS)).withColumnRenamed("slot_dt", "report_dt")
 
 
 def rule_flags(wh: Warehouse, days: DataFrame) -> DataFrame:
-    """(trans_id, report_dt, multi_city, probing) for successful transactions of report days."""
+    """(trans_id, report_dt, multi_city, probing) for successful transactions of report days that
+    either rule may flag."""
     return look_back_features(wh, days).select("trans_id", "report_dt", multi_city_flag().alias("multi_city"),
                                                probing_flag().alias("probing"))
 

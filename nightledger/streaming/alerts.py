@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nightledger.config import MULTI_CITY_SECONDS, SUCCESS
 from nightledger.functions import epoch_seconds, from_epoch_seconds
-from nightledger.operators.lookback import multi_city_flag, probing_flag, rule_features, slotted
+from nightledger.operators.lookback import LANE, multi_city_flag, probing_flag, rule_features, slotted, suspect_slots
 from nightledger.operators.temporal import point_in_time_join
 
 
@@ -25,7 +25,9 @@ def _flagged(facts: DataFrame, terminal_history: DataFrame | None) -> DataFrame:
         other = facts.where(~F.coalesce(F.col("oper_result") == SUCCESS, F.lit(False))) \
             .withColumn("terminal_city", F.lit(None).cast("string"))
         rows = resolved.unionByName(other).withColumnRenamed("terminal_city", "city")
-    feats = rule_features(slotted(rows.where(F.col("trans_date").isNotNull()), MULTI_CITY_SECONDS))
+    slots = slotted(rows.where(F.col("trans_date").isNotNull()), MULTI_CITY_SECONDS)
+    feats = rule_features(suspect_slots(
+        slots.select("trans_id", "trans_date", "amt", "oper_result", "ts_s", "is_target", "city", *LANE)))
     return feats.where(F.col("is_target") & (F.col("oper_result") == SUCCESS))
 
 
