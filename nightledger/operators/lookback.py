@@ -137,7 +137,20 @@ def multi_city_flag(lookback_s: int = MULTI_CITY_SECONDS) -> F.Column:
 
 def city_counts(rows: DataFrame, lookback_s: int = MULTI_CITY_SECONDS) -> DataFrame:
     """Exact number of distinct cities of successful rows in ``[t - lookback, t]``. Rows
-    without a card belong to no card, so theirs is 0."""
-    frame = Window.partitionBy(*LANE).orderBy("ts_s").rangeBetween(-lookback_s, 0)
+    without a card belong to no card, so theirs is 0.
+
+    A city counts from its first row until the look-back after its last one has passed, and
+    anew after a longer gap. The count is a running sum of these starts and ends, so a busy
+    card's hour is not read again for each row."""
     resolved = F.when((F.col("oper_result") == SUCCESS) & F.col("card_num").isNotNull(), F.col("city"))
-    return rows.withColumn("city_count", F.size(F.collect_set(resolved).over(frame)).cast("int"))
+    same_city = Window.partitionBy(*LANE, "_city").orderBy("ts_s")
+    starts = F.coalesce(F.col("ts_s") - F.lag("ts_s").over(same_city) > lookback_s, F.lit(True))
+    ends = F.coalesce(F.lead("ts_s").over(same_city) - F.col("ts_s") > lookback_s, F.lit(True))
+    known = F.col("_city").isNotNull()
+    row = F.struct(F.col("ts_s").alias("at"), (known & F.col("_starts")).cast("int").alias("change"), F.lit(True).alias("is_row"))
+    end = F.struct((F.col("ts_s") + lookback_s + 1).alias("at"), F.lit(-1).alias("change"), F.lit(False).alias("is_row"))
+    so_far = Window.partitionBy(*LANE).orderBy("_event.at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.withColumn("_city", resolved).repartition(*LANE).withColumns({"_starts": starts, "_ends": ends})
+            .withColumn("_event", F.explode(F.when(known & F.col("_ends"), F.array(row, end)).otherwise(F.array(row))))
+            .withColumn("city_count", F.sum("_event.change").over(so_far).cast("int"))
+            .where("_event.is_row").drop("_city", "_starts", "_ends", "_event"))

@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from nightledger.functions import parse_amount, parse_event_time
@@ -35,3 +37,16 @@ def test_rows_without_a_card_share_no_cities(spark):
 def test_a_trailing_line_break_is_not_part_of_a_value(spark):
     row = spark.sql("SELECT '500\\n' AS amt, '2023-03-01 10:00:00\\n' AS at").select(parse_amount("amt"), parse_event_time("at")).first()
     assert tuple(row) == (None, None)
+
+
+def test_city_counts_equal_a_plain_reading_without_sliding_frames(spark):
+    # Made-up rows of one card, with gaps just at and just beyond the look-back.
+    rnd = random.Random(5)
+    seconds = [0, 3600, 7201, 7201, 14399, 14400] + [rnd.randrange(40000) for _ in range(150)]
+    rows = [(str(i), s, rnd.choice(["A", "B", "C", None]), rnd.choice(["SUCCESS", "SUCCESS", "REJECT"])) for i, s in enumerate(seconds)]
+    df = spark.createDataFrame(rows, "trans_id string, s int, city string, oper_result string").selectExpr(
+        "*", "'c' AS card_num", "TIMESTAMP_NTZ'2023-03-01 00:00:00' + make_dt_interval(0, 0, 0, s) AS trans_date")
+    counted = city_counts(slotted(df, 3600)).where("is_target")
+    assert {r.trans_id: r.city_count for r in counted.collect()} == {
+        i: len({c for _, t, c, ok in rows if c and ok == "SUCCESS" and s - 3600 <= t <= s}) for i, s, _, _ in rows}
+    assert "collect_set" not in counted._jdf.queryExecution().optimizedPlan().toString()
