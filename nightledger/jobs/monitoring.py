@@ -9,7 +9,7 @@ from nightledger.config import PROBING_SECONDS, SUCCESS
 from nightledger.functions import epoch_seconds, from_epoch_seconds, hour_start
 from nightledger.jobs.common import warehouse
 from nightledger.operators.temporal import point_in_time_join
-from nightledger.plans.facts import classify_transaction_lines, feed_rows, transaction_facts
+from nightledger.plans.facts import classify_transaction_lines, feed_rows, split_repeated, transaction_facts
 from nightledger.sources.manifest import file_manifest
 from nightledger.tables import load_tables
 
@@ -29,7 +29,9 @@ def late_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_transaction_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines repeated exactly within one transaction file, with their copy counts."""
     t = load_tables(spark, tables_dir).card_txns
-    return (t.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # A line without a copy never enters the grouping of whole lines.
+    _, repeated = split_repeated(t, t.columns)
+    return (repeated.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1).select("file_name", "trans_id", "copies"))
 
 
