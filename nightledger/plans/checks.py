@@ -32,21 +32,20 @@ def report_containment(report: DataFrame) -> DataFrame:
     """For consecutive report dates D1 < D2: rows of D1's snapshot missing from D2's
     (as a bag, ignoring report_dt) and rows of D2 whose event date is after D2."""
     cols = ["event_dt", "passport", "fio", "phone", "event_type"]
-    dates = report.select("report_dt").distinct()
     w = Window.orderBy("report_dt")
     # one row per report date
+    dates = report.select("report_dt").distinct()
     pairs = dates.withColumn("prev_dt", F.lag("report_dt").over(w)).where(F.col("prev_dt").isNotNull())
-    counts = report.groupBy("report_dt", *cols).agg(F.count(F.lit(1)).alias("n"))
-    prev = counts.join(F.broadcast(pairs.select(F.col("report_dt").alias("d2"), F.col("prev_dt").alias("report_dt"))),
-                       "report_dt").select("d2", *cols, F.col("n").alias("n1"))
-    cur = counts.select(F.col("report_dt").alias("d2"), *[F.col(c).alias(f"c_{c}") for c in cols],
-                        F.col("n").alias("n2"))
-    same = F.col("d2") == F.col("c_d2")
-    for c in cols:
-        same = same & F.col(c).eqNullSafe(F.col(f"c_{c}"))
-    joined = prev.join(cur.withColumnRenamed("d2", "c_d2"), same, "left")
-    missing = joined.groupBy("d2").agg(
-        F.sum(F.greatest(F.col("n1") - F.coalesce(F.col("n2"), F.lit(0)), F.lit(0))).alias("missing"))
+    # Rows are compared by a hash of 128 bits, in which NULLs have their place, and shuffled once.
+    marked = [*cols, *(F.col(c).isNull() for c in cols)]
+    same = Window.partitionBy("h1", "h2").orderBy("report_dt")
+    counts = (report.select("report_dt", F.xxhash64(*marked).alias("h1"), F.xxhash64(F.lit(1), *reversed(marked)).alias("h2"))
+              .repartition("h1", "h2").groupBy("h1", "h2", "report_dt").agg(F.count(F.lit(1)).alias("n1"))
+              .withColumns({"then": F.lead("report_dt").over(same), "n2": F.lead("n1").over(same)}))
+    following = pairs.select(F.col("report_dt").alias("d2"), F.col("prev_dt").alias("report_dt"))
+    held = F.when(F.col("then") == F.col("d2"), F.col("n2")).otherwise(0)
+    missing = (counts.join(F.broadcast(following), "report_dt").groupBy("d2")
+               .agg(F.sum(F.greatest(F.col("n1") - held, F.lit(0))).alias("missing")))
     future = (report.where(F.col("event_dt").cast("date") > F.col("report_dt"))
               .groupBy(F.col("report_dt").alias("d2")).agg(F.count(F.lit(1)).alias("future")))
     return (pairs.select(F.col("report_dt").alias("d2")).join(missing, "d2", "left").join(future, "d2", "left")
