@@ -138,3 +138,9 @@ def test_rows_without_a_card_match_nothing(spark):
     rows = [(i, None, *rest) for i, _, *rest in _seq([(0, 400, "REJECT", "A"), (60, 300, "REJECT", "A"), (90, 250, "SUCCESS", "A"),
                                                      (120, 200, "REJECT", "A"), (180, 100, "SUCCESS", "B")])]
     assert _flags(spark, rows)["t004"] == (False, False)
+
+
+def test_all_features_take_three_passes_over_a_slot(spark):
+    rows = spark.createDataFrame(_seq([(0, 400, "R", "A"), (60, 300, "SUCCESS", "B")]), SCHEMA)
+    plan = rule_features(slotted(rows, 3600))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("Window [") <= 3
