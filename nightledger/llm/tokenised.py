@@ -11,6 +11,7 @@ import json
 import sys
 import types
 from collections.abc import Callable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -62,11 +63,40 @@ def encodes_word_by_word(settings: dict) -> bool:
             and split.get("use_regex", True) and not split.get("add_prefix_space"))
 
 
+def _letters() -> np.ndarray:
+    """The character by which byte-level vocabularies write each byte: itself if it is visible,
+    otherwise the next one from U+0100 on."""
+    visible = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
+    return np.where(visible, np.arange(256), 0xFF + np.cumsum(~visible)).astype("<u2")
+
+
+def _runs() -> np.ndarray:
+    """A bit for each byte: of a letter (ASCII, U+00C0 to U+027F but for two signs, U+0400 to U+047F),
+    a digit, a mark, or anything else."""
+    bits = np.full(256, 8, np.uint8)
+    for kind, bit in ((_LETTER, 1), (_DIGIT, 2), (_MARK, 4)):
+        bits[_KINDS == kind] = bit
+    bits[[*range(0x80, 0xC0), *range(0xC3, 0xCA), 0xD0, 0xD1]] = 1
+    return bits
+
+
+_LETTERS, _RUNS = _letters(), _runs()
+
+
+def single_words(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which of the pieces that start at ``starts`` are letters, digits or marks alone, perhaps after
+    one space: no tokenizer of the kind splits them."""
+    bits = _RUNS[data]
+    bits[:-1][(data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7))] = 8
+    bits[starts[data[starts] == 0x20]] = 0
+    return np.isin(np.bitwise_or.reduceat(bits, starts), (1, 2, 4))
+
+
 class TextEncoder:
     """Encodes columns of texts with one tokenizer."""
 
     def __init__(self, settings: str, held: dict[bytes, bytes]):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer, self.held, parsed = Tokenizer.from_str(settings), held, json.loads(settings)
         self.by_word = encodes_word_by_word(parsed)
@@ -74,13 +104,39 @@ class TextEncoder:
         self.lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, number in self.tokenizer.get_vocab().items():
             self.lengths[number] = len(token)
+        # The same model for words that are cut out and written in its letters already.
+        self.words = Tokenizer(self.tokenizer.model)
+        self.words.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _cut(self, ids: np.ndarray, stops: np.ndarray, gap: int) -> list[bytes]:
+        """The ids of each line of a text, given where the lines stop and how many ids part them."""
+        last = np.searchsorted(np.cumsum(self.lengths[ids]), stops, "right")
+        first, raw = np.concatenate(([0], last[:-1] + gap)), ids.tobytes()
+        return list(map(raw.__getitem__, map(slice, (4 * first).tolist(), (4 * last).tolist())))
+
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words. Those that neither begin nor end with a break are encoded as the
-        lines of one text, which is then cut by the length of its tokens."""
+        """Encode new words. Single ones go straight to the model, as the lines of one text."""
+        for start in range(0, len(words), LINES_AT_ONCE):
+            some = words[start:start + LINES_AT_ONCE]
+            sizes = np.fromiter(map(len, some), np.int64, len(some))
+            data = np.frombuffer(b"".join(some), np.uint8)
+            single = single_words(data, np.cumsum(sizes) - sizes)
+            chosen = list(compress(some, single))
+            if chosen:
+                stops = np.cumsum(sizes[single])
+                text = _LETTERS[np.frombuffer(b"\n".join(chosen), np.uint8)]
+                text[stops[:-1] + np.arange(len(chosen) - 1)] = 10
+                coded = self.words.encode_batch_fast([text.tobytes().decode("utf-16-le")], add_special_tokens=False)[0]
+                self.held.update(zip(chosen, self._cut(np.array(coded.ids, np.uint32), stops, 0), strict=True))
+            if not single.all():
+                self._learn_pieces(list(compress(some, ~single)))
+
+    def _learn_pieces(self, words: list[bytes]) -> None:
+        """Encode what the tokenizer may split further. Pieces that neither begin nor end with a
+        break are encoded as the lines of one text."""
         lines, others = [], []
         for word in words:
             core = word[1:] if word[:1] == b" " else word
@@ -90,16 +146,10 @@ class TextEncoder:
                 solid = not (text[0].isspace() or text[-1].isspace())
             (lines if solid else others).append(word)
         self.held.update(zip(others, self._plain([w.decode() for w in others]), strict=True))
-        for start in range(0, len(lines), LINES_AT_ONCE):
-            some = lines[start:start + LINES_AT_ONCE]
-            ids = np.frombuffer(self._plain([b"\n".join(some).decode()])[0], np.uint32)
-            ends = np.cumsum(self.lengths[ids])
-            stops = np.cumsum(np.fromiter(map(len, some), np.int64, len(some)) + 1) - 1
-            last = np.searchsorted(ends, stops, "right").tolist()
-            first, raw = 0, ids.tobytes()
-            for word, stop in zip(some, last, strict=True):
-                self.held[word] = raw[4 * first:4 * stop]
-                first = stop + 1
+        if lines:
+            ids = np.frombuffer(self._plain([b"\n".join(lines).decode()])[0], np.uint32)
+            stops = np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines)) + 1) - 1
+            self.held.update(zip(lines, self._cut(ids, stops, 1), strict=True))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start. A NULL has none."""
@@ -122,31 +172,29 @@ class TextEncoder:
         edges = np.flatnonzero(cut)
         words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
         coded = words.dictionary_encode()
-        which = coded.indices.to_numpy()
         _, offsets, different = coded.dictionary.buffers()
         offsets, different = np.frombuffer(offsets, np.int64)[:len(coded.dictionary) + 1].tolist(), different.to_pybytes()
         spelt = [different[a:b] for a, b in zip(offsets, offsets[1:])]
         if len(self.held) > WORDS_HELD:
             self.held.clear()
-        new = [w for w in spelt if w not in self.held]
-        if new:
-            self._learn(new)
-        pieces = [self.held[w] for w in spelt]
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
-        begins, many = np.cumsum(sizes) - sizes, sizes[which]
-        ends = np.cumsum(many)
-        take = np.repeat(begins[which] - (ends - many), many)
-        take += np.arange(len(take))
-        at = np.concatenate(([0], ends))[np.searchsorted(edges, starts)]
-        return np.frombuffer(b"".join(pieces), np.uint32)[take], at
-
-
-def _remembered(settings: str) -> dict[bytes, bytes]:
-    """The worker process's own store of word ids, which outlives a task."""
-    store = sys.modules.setdefault("nightledger_word_ids", types.ModuleType("nightledger_word_ids"))
+        pieces = list(map(self.held.get, spelt))
+        new = [k for k, piece in enumerate(pieces) if piece is None]
+        self._learn([spelt[k] for k in new])
+        for k in new:
+            pieces[k] = self.held[spelt[k]]
+        ends = np.cumsum([0, *map(len, pieces)])
+        found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(pieces), [None, pa.py_buffer(ends), pa.py_buffer(b"".join(pieces))])
+        _, ends, ids = found.take(coded.indices).buffers()
+        ends = np.frombuffer(ends, np.int64)[:len(edges)] // 4
+        return np.frombuffer(ids, np.uint32)[:ends[-1]], ends[np.searchsorted(edges, starts)]
+
+
+def _remembered(settings: str) -> TextEncoder:
+    """The worker process's own encoder, which outlives a task with the words it has learnt."""
+    store = sys.modules.setdefault("nightledger_text_encoder", types.ModuleType("nightledger_text_encoder"))
     if getattr(store, "settings", None) != settings:
-        store.settings, store.ids = settings, {}
-    return store.ids
+        store.settings, store.encoder = settings, TextEncoder(settings, {})
+    return store.encoder
 
 
 def id_type(settings: str) -> str:
@@ -160,8 +208,8 @@ def id_type(settings: str) -> str:
 
 def _encoder(settings: str, end: int, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(settings, _remembered(settings))
-        for batch in text_blocks(batches, limit=1 << 20):
+        encoder = _remembered(settings)
+        for batch in text_blocks(batches, limit=1 << 21):
             ids, starts = encoder.encode(batch.column("text"))
             ids = np.insert(ids, starts[1:], end)
             sizes = np.dtype(kind).itemsize * np.concatenate(([0], np.cumsum(np.diff(starts) + 1)))

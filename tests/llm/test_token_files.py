@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from nightledger.llm import token_files
 from nightledger.llm.rans import BLOCK, Coder, scaled_frequencies
-from nightledger.llm.tokenised import TextEncoder
+from nightledger.llm.tokenised import TextEncoder, single_words
 from nightledger.llm.token_files import read_token_files, tokenizer_settings, write_token_files
 
 PARTS = [*"ab'st re09.,\n\t éñЖ😀!<|-", "　", " ", " ", "\u0085", "\x1c", "\r\n", " \n", "'s", "don't", "endoftext", "中文", "Word"]
@@ -35,6 +35,18 @@ def test_words_encoded_alone_give_the_ids_of_whole_texts(settings):
         assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == _whole(settings, some)
 
 
+def test_only_undivided_words_skip_the_splitting_of_texts(settings):
+    undivided = [" word", "Größe", " мир", " 2024", "!?"]
+    divided = ["don't", "a×b", "a÷", " ", "\n", "  x", "é.", "中1", "x2"]
+    pieces = [w.encode() for w in undivided + divided]
+    starts = np.cumsum([0, *map(len, pieces)])[:-1]
+    assert single_words(np.frombuffer(b"".join(pieces), np.uint8), starts).tolist() == [True] * 5 + [False] * 9
+    encoder, plain = TextEncoder(settings, {}), Tokenizer.from_str(settings)
+    encoder.tokenizer = None  # undivided words do not need it
+    encoder._learn(pieces[:5])
+    assert [np.frombuffer(encoder.held[w.encode()], np.uint32).tolist() for w in undivided] == [plain.encode(w).ids for w in undivided]
+
+
 @pytest.mark.parametrize("ids", [np.zeros(1, int), np.arange(50000), np.random.default_rng(1).zipf(1.3, 3 * BLOCK + 7) % 50257])
 def test_coded_ids_come_back(ids):
     frequencies = scaled_frequencies(np.bincount(ids))
