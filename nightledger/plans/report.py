@@ -30,7 +30,7 @@ from nightledger.config import (
     RULE_MULTI_CITY,
     SUCCESS,
 )
-from nightledger.functions import full_name
+from nightledger.functions import from_epoch_seconds, full_name
 from nightledger.functions.frames import small_frame
 from nightledger.operators.lookback import LANE, multi_city_flag, probing_flag, rule_features, slotted, suspect_slots
 from nightledger.operators.temporal import point_in_time_join
@@ -117,49 +117,59 @@ def _since(facts: DataFrame, days: DataFrame, lookback_s: int = 0) -> DataFrame:
                        & (F.col("trans_date") < F.lit(str(end)).cast("timestamp_ntz")))
 
 
-def enrich(wh: Warehouse, days: DataFrame, replay: bool) -> DataFrame:
-    """Each successful transaction of a report day joined to the card, account and holder
-    versions in force at its time (card and holder live, the account live or deleted)."""
-    targets = (_since(wh.fact_spans, days).where(F.col("oper_result") == SUCCESS)
-               .withColumn("report_dt", F.col("trans_date").cast("date"))
-               # one row per report day
-               .join(F.broadcast(days), "report_dt")
-               .where(_visible())).alias("t")
+def successes(wh: Warehouse, days: DataFrame) -> DataFrame:
+    """The successful transactions of the report days, with the columns of ``days``."""
+    return (_since(wh.fact_spans, days).where(F.col("oper_result") == SUCCESS)
+            .withColumn("report_dt", F.col("trans_date").cast("date"))
+            # one row per report day
+            .join(F.broadcast(days), "report_dt")
+            .where(_visible()).select("trans_id", "trans_date", "card_num", "amt", *days.columns))
+
+
+def with_holders(wh: Warehouse, transactions: DataFrame, replay: bool) -> DataFrame:
+    """``transactions`` joined to the card, account and holder versions in force at their time
+    (card and holder live, the account live or deleted)."""
     chain = card_chain(wh, replay).alias("k")
     cond = ((F.col("t.card_num") == F.col("k.card_num"))
             & F.col("t.trans_date").between(F.col("k.effective_from"), F.col("k.effective_to")))
     if replay:
         cond = cond & (F.col("k.sys_from") <= F.col("t.report_run")) & (F.col("k.sys_to") > F.col("t.report_run"))
-    return targets.join(chain, cond).select(
-        "t.trans_id", F.col("t.trans_date").alias("event_dt"), "k.passport", "k.fio", "k.phone",
-        "k.passport_valid_to", "k.acc_valid_to", "k.acc_deleted_flg", "t.report_dt", "t.card_num", "t.amt")
+    return transactions.alias("t").join(chain, cond).select(
+        "t.*", "k.passport", "k.fio", "k.phone", "k.passport_valid_to", "k.acc_valid_to",
+        "k.acc_deleted_flg").withColumnRenamed("trans_date", "event_dt")
+
+
+def enrich(wh: Warehouse, days: DataFrame, replay: bool) -> DataFrame:
+    """Each successful transaction of a report day with the card, account and holder versions in
+    force at its time."""
+    return with_holders(wh, successes(wh, days), replay).select(*ENRICHED_COLUMNS, "report_dt", "card_num", "amt")
 
 
 def city_resolved(facts: DataFrame, terminal_history: DataFrame) -> DataFrame:
     """Facts with the city of their terminal as of their own time (NULL when the terminal
-    has no live version then); only successful rows need one."""
-    success = F.coalesce(F.col("oper_result") == SUCCESS, F.lit(False))
-    resolved = point_in_time_join(facts.where(success), terminal_history, "terminal", "terminal_id", "trans_date",
+    has no live version then); only successful rows get one."""
+    resolved = point_in_time_join(facts, terminal_history, "terminal", "terminal_id", "trans_date",
                                   ["terminal_city"], how="left", live_only=True)
-    other = facts.where(~success).withColumn("terminal_city", F.lit(None).cast("string"))
-    return resolved.unionByName(other).withColumnRenamed("terminal_city", "city")
+    return resolved.withColumn("city", F.when(F.col("oper_result") == SUCCESS, F.col("terminal_city"))).drop("terminal_city")
 
 
 def look_back_features(wh: Warehouse, days: DataFrame, lookback_s: int = MULTI_CITY_SECONDS) -> DataFrame:
     """Successful transactions of report days that a look-back rule may flag, with what the rules
-    read, good for look-backs of up to ``lookback_s`` seconds."""
+    read, good for look-backs of up to ``lookback_s`` seconds. One without an id is never flagged."""
     facts = city_resolved(_since(wh.fact_spans, days, lookback_s), wh.terminal_history)
     rows = slotted(facts, lookback_s, days).where(_visible())
     feats = rule_features(suspect_slots(
         rows.select("trans_id", "amt", "oper_result", "ts_s", "slot_dt", "is_target", "city", *LANE)))
-    return feats.where(F.col("is_target") & (F.col("oper_result") == SUCCESS)).withColumnRenamed("slot_dt", "report_dt")
+    return (feats.where(F.col("is_target") & (F.col("oper_result") == SUCCESS) & F.col("trans_id").isNotNull())
+            .withColumnRenamed("slot_dt", "report_dt").withColumn("trans_date", from_epoch_seconds("ts_s")))
 
 
 def rule_flags(wh: Warehouse, days: DataFrame) -> DataFrame:
     """(trans_id, report_dt, multi_city, probing) for successful transactions of report days that
-    either rule may flag."""
-    return look_back_features(wh, days).select("trans_id", "report_dt", multi_city_flag().alias("multi_city"),
-                                               probing_flag().alias("probing"))
+    either rule may flag, with their card, time and amount."""
+    return look_back_features(wh, days).select(
+        "trans_id", "report_dt", multi_city_flag().alias("multi_city"), probing_flag().alias("probing"),
+        "card_num", "trans_date", "amt")
 
 
 def _alerts(rows: DataFrame, times: dict[int, F.Column]) -> DataFrame:
@@ -209,22 +219,31 @@ def invalid_account_alerts(enriched: DataFrame) -> DataFrame:
 def look_back_alerts(enriched: DataFrame, flags: DataFrame, rule: int) -> DataFrame:
     """The alerts of rule 3 or 4."""
     hit = "multi_city" if rule == RULE_MULTI_CITY else "probing"
-    return _alerts(enriched.join(flags.where(hit), ["trans_id", "report_dt"]), {rule: F.col(hit)})
+    return _alerts(enriched.join(flags.where(hit).select("trans_id", "report_dt", hit), ["trans_id", "report_dt"]), {rule: F.col(hit)})
 
 
 def rule_hits(wh: Warehouse, days: DataFrame, replay: bool) -> DataFrame:
     """Enriched transactions of the report days with what each rule says of them:
     ``bad_passport`` (a count), ``invalid_account``, ``multi_city`` and ``probing``."""
-    flags = rule_flags(wh, days).where("multi_city or probing")
+    flags = rule_flags(wh, days).where("multi_city or probing").select("trans_id", "report_dt", "multi_city", "probing")
     return (with_bad_passports(enrich(wh, days, replay), wh.blacklist)
             .withColumn("invalid_account", account_invalid())
             .join(flags, ["trans_id", "report_dt"], "left").fillna(False, ["multi_city", "probing"]))
 
 
 def original_alerts(wh: Warehouse, replay: bool, days=None) -> DataFrame:
-    """Original alerts (report_dt = event day) of every report day under all four rules."""
-    return _alerts(rule_hits(wh, report_days(wh, replay, days), replay), {
-        RULE_BAD_PASSPORT: F.col("bad_passport"), RULE_INVALID_ACCOUNT: F.col("invalid_account"),
+    """Original alerts (report_dt = event day) of every report day under all four rules.
+
+    Transactions that a look-back rule flags are few. They come a second time, for these rules alone,
+    so that both kinds find their holders in one join and none has to be found again by its id."""
+    days = report_days(wh, replay, days)
+    flagged = (rule_flags(wh, days).where("multi_city or probing")
+               .join(F.broadcast(days), "report_dt").withColumn("again", F.lit(True)))
+    no = F.lit(False)
+    rows = successes(wh, days).withColumns({"multi_city": no, "probing": no, "again": no}).unionByName(flagged)
+    first = ~F.col("again")
+    return _alerts(with_bad_passports(with_holders(wh, rows, replay), wh.blacklist), {
+        RULE_BAD_PASSPORT: F.when(first, F.col("bad_passport")).otherwise(0), RULE_INVALID_ACCOUNT: first & account_invalid(),
         RULE_MULTI_CITY: F.col("multi_city"), RULE_AMOUNT_PROBING: F.col("probing")})
 
 

@@ -3,6 +3,8 @@
 import re
 
 from nightledger.jobs import fraud
+from nightledger.jobs.common import warehouse
+from nightledger.plans import report as rep
 from nightledger.plans.checks import report_containment
 
 
@@ -12,6 +14,15 @@ def test_one_day_reads_a_range_of_the_stored_facts(spark, sf0001):
     assert scans and all("trans_date" in re.search(r"DataFilters: \[(.*?)\]", scan).group(1) for scan in scans)
 
 
+def test_flagged_transactions_are_not_sought_again_by_their_id(spark, sf0001):
+    wh = warehouse(spark, sf0001)
+    plans = [rep.original_alerts(wh, replay=True)]
+    for plan in (df._jdf.queryExecution().toString() for df in plans):
+        assert not re.search(r"Join \[trans_id", plan)
+        # the facts are read for the look-back and once more for what else the job reports
+        assert len(re.findall(r"FileScan parquet \[trans_id", plan)) <= 2
+
+
 def test_rows_missing_from_the_next_snapshot_are_counted(spark):
     # Made-up alerts: one of two equal ones and one without a phone are not carried on.
     report = spark.sql("""SELECT TIMESTAMP_NTZ'2023-03-01 10:00:00' AS event_dt, passport, 'F' AS fio, phone,
