@@ -5,7 +5,7 @@ import re
 from nightledger.jobs import fraud
 from nightledger.jobs.common import warehouse
 from nightledger.plans import report as rep
-from nightledger.plans.audit import compromised_terminals
+from nightledger.plans.audit import compromised_terminals, look_back_trials
 from nightledger.plans.checks import report_containment
 
 
@@ -17,7 +17,7 @@ def test_one_day_reads_a_range_of_the_stored_facts(spark, sf0001):
 
 def test_flagged_transactions_are_not_sought_again_by_their_id(spark, sf0001):
     wh = warehouse(spark, sf0001)
-    plans = [rep.original_alerts(wh, replay=True), compromised_terminals(wh)]
+    plans = [rep.original_alerts(wh, replay=True), compromised_terminals(wh), look_back_trials(wh)]
     for plan in (df._jdf.queryExecution().toString() for df in plans):
         assert not re.search(r"Join \[trans_id", plan)
         # the facts are read for the look-back and once more for what else the job reports
