@@ -3,7 +3,8 @@
 import datetime as dt
 
 from nightledger.plans.facts import (
-    RAW_TXN, blacklist_as_of, classify_transaction_lines, facts_beside_stored, split_repeated, transaction_facts, without_conflicts,
+    RAW_TXN, blacklist_as_of, classify_transaction_lines, facts_beside_stored, parsed_lines, split_repeated, transaction_facts,
+    without_conflicts,
 )
 
 DAY = dt.date(2021, 3, 1)
@@ -37,3 +38,12 @@ def test_rows_without_a_copy_are_not_shuffled(spark):
     assert [r.n for r in alone.collect()] == [1]
     assert sorted(r.n for r in repeated.collect()) == [2, 3, 4, 5]
     assert "hashpartitioning" not in alone._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_line_is_parsed_once_when_facts_are_filtered(spark):
+    row = ("1", "2023-03-01 10:00:00", "5,5", "c", "PAYMENT", "SUCCESS", "t", "f.txt", "2023-03-01")
+    lines = spark.createDataFrame([row, ("2", "yesterday", *row[2:]), ("3", row[1], "1 000", *row[3:]), ("4", row[1], " ", *row[3:])],
+                                  [*RAW_TXN, "file_name", "file_date"])
+    good = parsed_lines(lines).where("parse_reason is null")
+    assert {(r.trans_id, str(r.amount)) for r in good.collect()} == {("1", "5.50"), ("4", "None")}
+    assert good._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 2
