@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from nightledger.jobs import audit as jobs
 from nightledger.jobs import fraud
 from nightledger.jobs.common import warehouse
+from nightledger.operators.lookback import read_apart
 from nightledger.operators.scd2 import apply_snapshot, history_from_snapshots
 from nightledger.plans import audit
 from nightledger.plans import report as rep
@@ -200,3 +201,14 @@ def test_a_later_conflict_leaves_earlier_reports_alone(spark, data_dir):
     night = fraud.nightly_run(spark, folder)
     days = [r.report_dt for r in night.select("report_dt").distinct().collect()]
     assert _bag(night) == _bag(fraud.replay_all_runs(spark, folder).where(F.col("report_dt").isin(*days)))
+
+
+def test_only_slots_that_differ_are_read_twice(spark):
+    rows = [("same", 1, True, True), ("same", 2, True, True), ("late", 1, True, True), ("late", 2, False, True), ("gone", 1, True, False)]
+    slots = (spark.createDataFrame(rows, "card_num string, ts_s long, reported boolean, recomputed boolean")
+             .withColumns({"alone": F.lit(None).cast("string"), "slot": F.lit(0), "lane": F.xxhash64("card_num")}))
+    apart = read_apart(slots, "reported", "recomputed")
+    assert sorted((r.card_num, r.ts_s, r.reported, r.recomputed) for r in apart.collect()) == [
+        ("gone", 1, True, False), ("late", 1, False, True), ("late", 1, True, False), ("late", 2, False, True),
+        ("same", 1, True, True), ("same", 2, True, True)]
+    assert apart.select("card_num", "lane").distinct().count() == 4
