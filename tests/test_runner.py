@@ -41,3 +41,15 @@ def test_nightly_runs_match_one_pass_replay(spark, sf0001, tmp_path):
     assert run_night(wh, store, runs[-1]) == []
     assert os.path.isdir(str(tmp_path / "store" / "report"))
     assert stored_report.where(F.col("event_dt").cast("date") > F.col("report_dt")).count() == 0
+
+
+def test_an_earlier_state_takes_over_what_is_known_of_each_pull(spark, sf0001, monkeypatch):
+    whole = warehouse(spark, sf0001)
+    run = whole.runs[2]
+    anew = warehouse(spark, sf0001, until=run)
+    plans = [anew.pull_plan(spec) for spec in SOURCES]
+    monkeypatch.setattr("nightledger.plans.warehouse.repeated_keys", None)
+    earlier = whole.left_by(run)
+    assert [earlier.pull_plan(spec) for spec in SOURCES] == plans
+    assert (earlier.runs, earlier.loads) == (anew.runs, anew.loads)
+    assert all(earlier.repeated(spec).count() == anew.repeated(spec).count() for spec in SOURCES)
